@@ -11,7 +11,7 @@ PRICE_PATTERN = r"^\$([0-9]+(\.[0-9]{1,2})?)\z"
 
 def parse_site_date(col: Column) -> Column:
     """Date from M/d/yyyy text (one or two digit month and day); NULL if invalid."""
-    return F.when(col.rlike(SITE_DATE_PATTERN), F.try_to_date(col, F.lit("M/d/yyyy")))
+    return F.when(col.rlike(SITE_DATE_PATTERN), F.try_to_date(col, "M/d/yyyy"))
 
 
 def parse_price(col: Column) -> Column:

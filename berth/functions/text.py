@@ -37,3 +37,22 @@ def decode_first_two_spaces(col: Column) -> Column:
 def is_blank_or_null(col: Column) -> Column:
     """True for NULL or ''; spaces count as filled."""
     return col.isNull() | (col == "")
+
+
+# White space in the Unicode sense (tabs, line breaks, no-break and ideographic spaces, ...).
+_WS = r"(?U)\s"
+
+
+def strip_ws(col: Column) -> Column:
+    """Remove white space at both ends."""
+    return F.regexp_replace(col, rf"^{_WS}+|{_WS}+\z", "")
+
+
+def squeeze_ws(col: Column) -> Column:
+    """Trim, and make every run of white space a single space."""
+    return strip_ws(F.regexp_replace(col, rf"{_WS}+", " "))
+
+
+def is_white_only(col: Column) -> Column:
+    """True for '' or text of white space only."""
+    return col.rlike(rf"^{_WS}*\z")
