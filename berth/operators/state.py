@@ -31,14 +31,22 @@ def _write_rows(writes: DataFrame) -> DataFrame:
     return writes.select(*WRITE_COLUMNS)
 
 
-def fold_writes(writes: DataFrame) -> DataFrame:
-    """Fold valid writes (copies allowed) into the nested state, one row per uid."""
+def group_maxima() -> list[Column]:
+    """Per-group maxima of (seq, payload): the aggregation of the fold, usable in streams."""
     kind = F.col("kind")
-    aggs = [
+    return [
         F.max(F.when(kind == k, F.struct(F.col("seq").alias("seq"), F.col(p).alias("v")))).alias(k)
         for k, p in GROUP_PAYLOAD.items()
     ]
-    folded = _write_rows(writes).groupBy("uid").agg(*aggs)
+
+
+def fold_writes(writes: DataFrame) -> DataFrame:
+    """Fold valid writes (copies allowed) into the nested state, one row per uid."""
+    return resolve_groups(_write_rows(writes).groupBy("uid").agg(*group_maxima()))
+
+
+def resolve_groups(folded: DataFrame) -> DataFrame:
+    """Nested state from per-group maxima: groups older than the latest signup are cleared."""
     reset = F.col("signup.seq")
     out = [F.col("uid"), F.col("signup.v").alias("signup"), reset.alias("signup_seq")]
     for k in ("booking", "card", "confirm"):
