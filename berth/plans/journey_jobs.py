@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berth.operators import graph, propensity
 from berth.operators import journeys as jr
 from berth.sources import Tables
 
@@ -84,3 +85,14 @@ def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFra
     return s.groupBy(F.to_date("start_ts").alias("day")).agg(
         F.count("*").alias("sessions"), q.alias("_q")).select(
         "day", "sessions", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def device_account_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Browsers and accounts linked by sign-ins, grouped into connected clusters."""
+    return graph.device_account_clusters(_once(Tables(spark, root).auth_events))
+
+
+def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Each browser's modelled chance of reaching confirmation, from its first page loads."""
+    t = Tables(spark, root)
+    return propensity.conversion_propensity(_once(t.page_requests), _once(t.auth_events))
