@@ -1,8 +1,11 @@
 """DuckDB statements that state what some jobs return, used to test them.
 
 Each ``sql/<name>.sql`` file is written against views named after the raw
-tables.  A statement may include the current-state statement by writing
-``REPLAY_USER_STATE`` where a subquery goes.
+tables.  A statement may include a shared piece by writing its name in
+capitals where a subquery goes: ``REPLAY_USER_STATE`` (the current state),
+``VALID_WRITES`` (valid writes, each seq once), ``PAGE_REQUESTS_PARSED``
+(page loads with page and query, each seq once).  Shared pieces whose file
+name starts with '_' are not statements of their own.
 """
 
 from __future__ import annotations
@@ -12,12 +15,23 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+INCLUDES = {
+    "REPLAY_USER_STATE": "replay_user_state",
+    "VALID_WRITES": "_valid_writes",
+    "PAGE_REQUESTS_PARSED": "_page_requests_parsed",
+    "SCREEN_PAYMENTS_STATEMENT": "screen_payments",
+    "AUTH_SESSIONS_STATEMENT": "auth_sessions",
+}
+
+
 def load_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "REPLAY_USER_STATE" in text:
-        text = text.replace("REPLAY_USER_STATE", (SQL_DIR / "replay_user_state.sql").read_text())
+    for _ in range(3):
+        for token, piece in INCLUDES.items():
+            if token in text:
+                text = text.replace(token, (SQL_DIR / f"{piece}.sql").read_text())
     return text
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))

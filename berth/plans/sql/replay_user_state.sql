@@ -1,15 +1,7 @@
 -- Current user state: per uid, each group's highest-seq valid write,
 -- with groups older than the latest signup cleared.
 WITH v AS (
-  SELECT DISTINCT * FROM user_writes
-  WHERE uid IS NOT NULL AND uid <> ''
-    AND ((kind = 'signup' AND signup IS NOT NULL)
-      OR (kind = 'booking' AND booking IS NOT NULL
-          AND booking['destination'] IS NOT NULL AND booking['start_date'] IS NOT NULL
-          AND booking['end_date'] IS NOT NULL AND booking['room_type'] IS NOT NULL
-          AND booking['room_price'] IS NOT NULL)
-      OR (kind = 'card' AND card IS NOT NULL)
-      OR (kind = 'confirm' AND confirmation_number IS NOT NULL))
+VALID_WRITES
 ),
 s AS (SELECT uid, arg_max(signup, seq) AS signup, max(seq) AS seq FROM v WHERE kind = 'signup' GROUP BY uid),
 b AS (SELECT uid, arg_max(booking, seq) AS booking, max(seq) AS seq FROM v WHERE kind = 'booking' GROUP BY uid),
