@@ -21,6 +21,12 @@ INCLUDES = {
     "PAGE_REQUESTS_PARSED": "_page_requests_parsed",
     "SCREEN_PAYMENTS_STATEMENT": "screen_payments",
     "AUTH_SESSIONS_STATEMENT": "auth_sessions",
+    "BOOKING_HISTORY_STATEMENT": "booking_history",
+    "PASSENGER_MANIFEST_STATEMENT": "passenger_manifest",
+    "VALIDATE_PASSENGERS_STATEMENT": "validate_passengers",
+    "ADMIT_SIGNUPS_STATEMENT": "admit_signups",
+    "GATE_REQUESTS_STATEMENT": "gate_requests",
+    "DECODE_SELECTIONS_STATEMENT": "decode_selections",
 }
 
 
