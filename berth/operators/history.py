@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from berth.operators.sequence import Chunking, carry_first, chunking_for, rank_within
+from berth.operators.sequence import Chunking, carry_first, chunking_for, first_copy, rank_within
 
 
 def booking_history(writes: DataFrame, chunking: Chunking | None = None) -> DataFrame:
-    """One row per valid booking write (each seq once), with the write that ended it.
+    """One row per valid booking write (copies of a seq collapse), with the write that ended it.
 
     A booking stops being current at the uid's next booking or signup write;
     card and confirm writes leave it in place.  ``version`` is the booking's
     1-based position among the uid's bookings.
     """
+    tokens = ("destination", "start_date", "end_date", "room_type", "room_price")
     bs = writes.filter(F.col("kind").isin("booking", "signup")).select(
-        "uid", "seq", "ts", "kind", "booking", F.struct("kind", "seq").alias("_me")
+        "uid", "seq", "ts", "kind", *[F.col(f"booking.{f}").alias(f) for f in tokens],
+        F.struct("kind", "seq").alias("_me"),
     )
     chunking = chunking or chunking_for(bs, "seq")
-    bs = carry_first(bs, ["uid"], ["seq"], "_me", "_next", chunking)
+    bs = first_copy(bs, ["uid"], "seq", chunking)
+    bs = carry_first(bs, ["uid"], ["seq"], "_me", "_next", chunking, keep_chunk=True)
     bookings = rank_within(bs.filter(F.col("kind") == "booking"), ["uid"], ["seq"], "version", chunking)
     return bookings.select(
-        "seq", "uid", "ts", "version",
-        *[F.col(f"booking.{f}").alias(f) for f in ("destination", "start_date", "end_date", "room_type", "room_price")],
+        "seq", "uid", "ts", "version", *tokens,
         F.col("_next.seq").alias("valid_until_seq"),
         F.col("_next.kind").alias("ended_by"),
         F.col("_next").isNull().alias("current"),

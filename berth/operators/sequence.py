@@ -53,68 +53,81 @@ def _chunk_col(order: str, chunking: Chunking) -> Column:
     return F.expr(f"cast((`{order}` - {chunking.origin}) div {chunking.width} as bigint)")
 
 
+CHUNK = "_chunk"
+
+
+def _chunked(df: DataFrame, order: str, chunking: Chunking) -> DataFrame:
+    """``df`` with its chunk column; kept when already there so chained scans share one shuffle."""
+    return df if CHUNK in df.columns else df.withColumn(CHUNK, _chunk_col(order, chunking))
+
+
+def _finish(df: DataFrame, keep_chunk: bool, *temps: str) -> DataFrame:
+    return df.drop(*temps) if keep_chunk else df.drop(CHUNK, *temps)
+
+
+def first_copy(df: DataFrame, keys: list[str], order: str, chunking: Chunking) -> DataFrame:
+    """Keep one row per (key, order value): repeated deliveries of a row collapse.
+
+    It runs on the chunk partitioning the scans use, so it adds no shuffle
+    of its own; the chunk column is kept for the scans that follow.
+    """
+    d = _chunked(df, order, chunking).repartition(*keys, CHUNK)
+    w = Window.partitionBy(*keys, CHUNK, order).orderBy(order)
+    return d.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+
+
 def carry_last(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-               chunking: Chunking, inclusive: bool = True) -> DataFrame:
+               chunking: Chunking, inclusive: bool = True, keep_chunk: bool = False) -> DataFrame:
     """For each row, the last non-NULL ``value`` of its key up to the row in ``order``.
 
     ``order[0]`` is the chunked column; further columns break ties.  With
     ``inclusive=False`` the row itself is excluded (a lag over non-NULL
-    values).
+    values).  The chunk summary is aggregated from the windowed rows (the
+    running value at the chunk's last row), so both read the same shuffle.
     """
-    chunk = "_chunk"
-    d = df.withColumn(chunk, _chunk_col(order[0], chunking))
-    w = (
-        Window.partitionBy(*keys, chunk)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    )
-    ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(value).alias("v"))
-    per_chunk = d.groupBy(*keys, chunk).agg(F.max(F.when(F.col(value).isNotNull(), ordered)).alias("_last"))
-    wc = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(*keys, chunk, F.last("_last", ignorenulls=True).over(wc).alias("_carry"))
+    d = _chunked(df, order[0], chunking)
+    base = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    w = base.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    running = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in_chunk", F.last(value, ignorenulls=True).over(w))
-    return (
-        d.join(carry, [*keys, chunk])
-        .withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry.v")))
-        .drop(chunk, "_in_chunk", "_carry")
-    )
+    d = d.withColumn("_seen", F.last(value, ignorenulls=True).over(running))
+    ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col("_seen").alias("v"))
+    per_chunk = d.groupBy(*keys, CHUNK).agg(F.max(ordered).alias("_m")).select(
+        *keys, CHUNK, F.when(F.col("_m.v").isNotNull(), F.col("_m")).alias("_last"))
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(*keys, CHUNK, F.last("_last", ignorenulls=True).over(wc).alias("_carry"))
+    joined = d.join(carry, [*keys, CHUNK]).withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry.v")))
+    return _finish(joined, keep_chunk, "_in_chunk", "_seen", "_carry")
 
 
 def carry_first(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                chunking: Chunking, inclusive: bool = False) -> DataFrame:
+                chunking: Chunking, inclusive: bool = False, keep_chunk: bool = False) -> DataFrame:
     """For each row, the first non-NULL ``value`` of its key after the row in ``order``.
 
     With ``inclusive=True`` the row itself counts (a backward fill).
     """
-    chunk = "_chunk"
-    d = df.withColumn(chunk, _chunk_col(order[0], chunking))
-    w = (
-        Window.partitionBy(*keys, chunk)
-        .orderBy(*order)
-        .rowsBetween(Window.currentRow if inclusive else 1, Window.unboundedFollowing)
-    )
-    ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(value).alias("v"))
-    per_chunk = d.groupBy(*keys, chunk).agg(F.min(F.when(F.col(value).isNotNull(), ordered)).alias("_first"))
-    wc = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
-    carry = per_chunk.select(*keys, chunk, F.first("_first", ignorenulls=True).over(wc).alias("_carry"))
+    d = _chunked(df, order[0], chunking)
+    base = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    w = base.rowsBetween(Window.currentRow if inclusive else 1, Window.unboundedFollowing)
+    running = base.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     d = d.withColumn("_in_chunk", F.first(value, ignorenulls=True).over(w))
-    return (
-        d.join(carry, [*keys, chunk])
-        .withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry.v")))
-        .drop(chunk, "_in_chunk", "_carry")
-    )
-
-
-def rank_within(df: DataFrame, keys: list[str], order: list[str], out: str, chunking: Chunking) -> DataFrame:
+    d = d.withColumn("_seen", F.first(value, ignorenulls=True).over(running))
+    ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col("_seen").alias("v"))
+    per_chunk = d.groupBy(*keys, CHUNK).agg(F.min(ordered).alias("_m")).select(
+        *keys, CHUNK, F.when(F.col("_m.v").isNotNull(), F.col("_m")).alias("_first"))
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(1, Window.unboundedFollowing)
+    carry = per_chunk.select(*keys, CHUNK, F.first("_first", ignorenulls=True).over(wc).alias("_carry"))
+    joined = d.join(carry, [*keys, CHUNK]).withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry.v")))
+    return _finish(joined, keep_chunk, "_in_chunk", "_seen", "_carry")
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[str], out: str, chunking: Chunking,
+                keep_chunk: bool = False) -> DataFrame:
     """1-based position of each row among its key's rows in ``order``."""
-    chunk = "_chunk"
-    d = df.withColumn(chunk, _chunk_col(order[0], chunking))
-    counts = d.groupBy(*keys, chunk).agg(F.count("*").alias("_n"))
-    d = d.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(*order)))
-    wc = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, chunk, F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_offset"))
-    return (
-        d.join(offsets, [*keys, chunk])
-        .withColumn(out, (F.col("_offset") + F.col("_pos")).cast("int"))
-        .drop(chunk, "_pos", "_offset")
-    )
+    d = _chunked(df, order[0], chunking)
+    d = d.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(*order)))
+    counts = d.groupBy(*keys, CHUNK).agg(F.max("_pos").alias("_n"))
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_offset"))
+    joined = d.join(offsets, [*keys, CHUNK]).withColumn(out, (F.col("_offset") + F.col("_pos")).cast("int"))
+    return _finish(joined, keep_chunk, "_pos", "_offset")

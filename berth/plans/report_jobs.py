@@ -13,7 +13,7 @@ from berth.operators.screening import screen_payments
 from berth.plans.state_jobs import current_state
 from berth.schemas import PASSENGER_FIELDS
 from berth.sources import Tables
-from berth.sources.writes import distinct_valid_writes
+from berth.sources.writes import distinct_valid_writes, valid_writes
 
 
 def _clean_writes(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _clean_writes(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_history(spark: SparkSession, root: str) -> DataFrame:
     """Every booking version a user stored, and the write that ended it."""
-    return hist.booking_history(_clean_writes(spark, root))
+    return hist.booking_history(valid_writes(Tables(spark, root).user_writes))
 
 
 def rebooking_churn(spark: SparkSession, root: str) -> DataFrame:
