@@ -16,7 +16,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = T.StructType(
@@ -57,31 +56,34 @@ class SnapshotStore:
         self.folder = folder.rstrip("/")
         self.manifest_path = f"{self.folder}/_manifest"
 
-    def _manifest(self) -> DataFrame | None:
+    def _entries(self) -> list:
+        """All committed versions (one small row each), read once per call."""
         try:
-            return self.spark.read.schema(MANIFEST).json(self.manifest_path)
+            return self.spark.read.schema(MANIFEST).json(self.manifest_path).collect()
         except Exception as exc:  # no manifest folder yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
 
-    def latest(self) -> tuple[int, str, str] | None:
-        """(version, path, token) of the newest committed version, or None."""
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        row = manifest.orderBy(F.col("version").desc(), F.col("committed_at")).first()
-        if row is None:
+    @staticmethod
+    def _latest_of(entries: list) -> tuple[int, str, str] | None:
+        if not entries:
             return None
+        row = max(entries, key=lambda r: (r["version"], r["committed_at"]))
         return int(row["version"]), row["path"], row["token"]
 
+    @staticmethod
+    def _find_in(entries: list, token: str) -> tuple[int, str] | None:
+        rows = sorted((r for r in entries if r["token"] == token), key=lambda r: r["version"])
+        return (int(rows[0]["version"]), rows[0]["path"]) if rows else None
+
+    def latest(self) -> tuple[int, str, str] | None:
+        """(version, path, token) of the newest committed version, or None."""
+        return self._latest_of(self._entries())
+
     def find(self, token: str) -> tuple[int, str] | None:
         """The committed version written for ``token``, if any (makes writes restartable)."""
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        row = manifest.filter(F.col("token") == token).orderBy("version").first()
-        return None if row is None else (int(row["version"]), row["path"])
+        return self._find_in(self._entries(), token)
 
     def read(self, path: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
@@ -101,10 +103,11 @@ class SnapshotStore:
         already written for the same inputs and returns it instead of writing
         a second one.
         """
-        done = self.find(token)
+        entries = self._entries()
+        done = self._find_in(entries, token)
         if done is not None:
             return done
-        latest = self.latest()
+        latest = self._latest_of(entries)
         version = 1 if latest is None else latest[0] + 1
         path = f"{self.folder}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
