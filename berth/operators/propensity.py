@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from berth.functions.time import utc_instant
 from berth.operators import journeys as jr
 from berth.operators.sequence import chunking_for, rank_within
+from berth.sources.store import ensure_checkpoint_dir
 
 EARLY_LOADS = 3
 TRAIN_BEFORE = datetime(2026, 7, 1)
@@ -57,6 +58,7 @@ def conversion_propensity(requests: DataFrame, auth: DataFrame, train_before: da
     """Score every browser; the model is fit on browsers first seen before ``train_before``."""
     feats = early_features(requests, auth).join(conversion_labels(requests), "client_id")
     cols = [c for c in feats.columns if c.startswith("f_")]
+    ensure_checkpoint_dir(requests.sparkSession)
     # Materialised once: the model reads it for every optimiser step and to score.
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(feats).checkpoint()
     train = data.filter(F.col("first_ts") < utc_instant(train_before))

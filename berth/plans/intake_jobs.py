@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from berth.functions import url_page, url_query, url_well_formed
 from berth.operators import screening as sc
 from berth.operators import state as st
-from berth.plans.state_jobs import booking_form_writes, current_state, current_state_nested, data_slug
+from berth.plans.state_jobs import (
+    booking_form_writes, current_state, current_state_nested, data_slug, input_fingerprint,
+)
 from berth.schemas import BOOKING, CARD, SIGNUP, STATE_COLUMNS, state_flat_schema
 from berth.sources import SnapshotStore, Tables, job_folder, new_run_folder
 from berth.sources.logs import append_once
@@ -103,7 +105,8 @@ def booking_intake(spark: SparkSession, root: str) -> DataFrame:
     valid_forms = forms.join(verdicts.filter(F.col("valid")).select("seq"), "seq", "left_semi")
     state = st.flatten_state(st.merge_into_state(current_state_nested(spark, root),
                                                  booking_form_writes(valid_forms))).select(*STATE_COLUMNS)
-    return _commit_state(spark, root, "booking_intake_state", state, "booking_intake")
+    token = f"forms:{input_fingerprint(forms)}:writes:{input_fingerprint(t.user_writes)}"
+    return _commit_state(spark, root, "booking_intake_state", state, token)
 
 
 def card_writes(screened: DataFrame) -> DataFrame:
@@ -130,7 +133,9 @@ def payment_intake(spark: SparkSession, root: str) -> DataFrame:
     screened = sc.screen_payments(Tables(spark, root).payment_attempts)
     out = screened.select(*sc.SCREEN_COLUMNS)
     append_once(spark, out, _store(spark, root, "payment_verdicts"), ["seq"])
-    _commit_state(spark, root, "payment_intake_state", upsert_cards(spark, root), "payment_intake")
+    t = Tables(spark, root)
+    token = f"payments:{input_fingerprint(t.payment_attempts)}:writes:{input_fingerprint(t.user_writes)}"
+    _commit_state(spark, root, "payment_intake_state", upsert_cards(spark, root), token)
     return out
 
 

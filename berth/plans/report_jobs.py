@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from berth.functions import parse_site_date
 from berth.functions.text import is_white_only, squeeze_ws, strip_ws
+from berth.operators.dimensions import broadcast_if_small
 from berth.operators import history as hist
 from berth.operators import views
 from berth.operators.screening import screen_payments
@@ -112,7 +113,7 @@ def booking_lead_time(spark: SparkSession, root: str) -> DataFrame:
     lead = F.datediff(F.col("_start"), F.to_date("ts"))
     return (
         b.filter(F.col("_start").isNotNull())
-        .join(F.broadcast(keys), "destination")
+        .join(broadcast_if_small(keys), "destination")
         .groupBy("destination")
         .agg(F.count("*").alias("writes"), F.min(lead).cast("int").alias("min_lead_days"),
              F.max(lead).cast("int").alias("max_lead_days"), F.avg(lead).alias("avg_lead_days"))

@@ -64,22 +64,29 @@ def refresh_user_state(spark: SparkSession, root: str) -> DataFrame:
     """Bring the snapshot of writes before the cutoff up to date with the writes after it.
 
     Reads the previous snapshot version and only the newer log rows, folds
-    them together and writes a new version; a re-run for the same base and
-    cutoff returns the version already written.
+    them together and writes a new version.  Versions are named by their
+    inputs (the base version and a fingerprint of the new rows), so a re-run
+    or a restart after a stop returns the version already written.
     """
     writes = Tables(spark, root).user_writes
+    cutoff = utc_instant(REFRESH_CUTOFF)
+    older, newer = writes.filter(F.col("ts") < cutoff), writes.filter(~(F.col("ts") < cutoff))
     store = SnapshotStore(spark, job_folder(spark, "user_state_refresh", data_slug(root)))
-    base_token = f"base-before:{REFRESH_CUTOFF.isoformat()}"
     base_version, base_path = store.commit(
-        st.replay_flat(writes.filter(F.col("ts") < utc_instant(REFRESH_CUTOFF))), base_token, sort_by=["uid"]
-    )
+        st.replay_flat(older), f"base:{input_fingerprint(older)}", sort_by=["uid"])
     base = st.nest_state(store.read(base_path, state_flat_schema()))
-    new_writes = valid_writes(writes.filter(~(F.col("ts") < utc_instant(REFRESH_CUTOFF))))
-    refreshed = st.flatten_state(st.merge_into_state(base, new_writes)).select(*STATE_COLUMNS)
-    _, path = store.commit(refreshed, f"refresh:{base_version}:{REFRESH_CUTOFF.isoformat()}", sort_by=["uid"])
+    refreshed = st.flatten_state(st.merge_into_state(base, valid_writes(newer))).select(*STATE_COLUMNS)
+    _, path = store.commit(refreshed, f"refresh:{base_version}:{input_fingerprint(newer)}", sort_by=["uid"])
     return store.read(path, state_flat_schema()).select(*STATE_COLUMNS)
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """Row count, greatest seq and a hash sum of the seqs: names an input for restart tokens."""
+    row = df.agg(F.count("*").alias("n"), F.max("seq").alias("hi"),
+                 F.sum(F.xxhash64("seq").cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}:{row['hi']}:{row['h']}"
+
+
 def user_state_as_of(spark: SparkSession, root: str, instant: datetime = AS_OF_INSTANT) -> DataFrame:
     """Every user's document as it stood at ``instant`` (writes with ts at or before it)."""
     writes = Tables(spark, root).user_writes

@@ -39,6 +39,16 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint()`` writes to; set under the store root only when unset."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{store_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), *parts])
 

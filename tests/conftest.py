@@ -16,10 +16,11 @@ def spark():
     session = build_session(
         "local[8]",
         spark_sql_shuffle_partitions="8",
-        spark_checkpoint_dir=os.path.join(scratch, "store"),
         spark_driver_memory="8g",
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
