@@ -56,3 +56,26 @@ def test_funnel_by_destination_matches_sequential_walk(spark, sf001):
             counts[(dest, step)] += 1
     got = {(r["destination"], r["step"]): r["clients"] for r in journey_jobs.funnel_by_destination(spark, sf001).collect()}
     assert got == dict(counts)
+
+
+def test_approximate_counts_stay_within_three_percent(spark, sf001):
+    t = Tables(spark, sf001)
+    exact = {r["day"]: r["n"] for r in t.page_requests.groupBy(F.to_date("ts").alias("day")).agg(
+        F.countDistinct("client_id").alias("n")).collect()}
+    approx = {r["day"]: r["visitors"] for r in journey_jobs.approx_daily_visitors(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[d] - exact[d]) <= 0.03 * exact[d] for d in exact)
+
+
+def test_duration_quantiles_are_observed_values_near_their_rank(spark, sf001):
+    sessions = journey_jobs.auth_sessions(spark, sf001).filter(F.col("end_seq").isNotNull())
+    per_day = defaultdict(list)
+    for r in sessions.select(F.to_date("start_ts").alias("day"), "duration_seconds").collect():
+        per_day[r["day"]].append(r["duration_seconds"])
+    for r in journey_jobs.approx_session_duration_quantiles(spark, sf001).collect():
+        values = sorted(per_day[r["day"]])
+        n = len(values)
+        assert r["sessions"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
