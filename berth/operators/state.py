@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.schemas import CARD_FIELDS, PASSENGER_FIELDS, SEQ_COLUMNS, STATE_COLUMNS, TOKEN_FIELDS
-from berth.sources.writes import valid_writes
+from berth.sources.writes import has_valid_uid, payload_present, valid_writes
 
 WRITE_COLUMNS = ["uid", "seq", "kind", "signup", "booking", "card", "confirmation_number"]
 GROUP_PAYLOAD = {"signup": "signup", "booking": "booking", "card": "card", "confirm": "confirmation_number"}
@@ -32,17 +32,31 @@ def _write_rows(writes: DataFrame) -> DataFrame:
 
 
 def group_maxima() -> list[Column]:
-    """Per-group maxima of (seq, payload): the aggregation of the fold, usable in streams."""
+    """Per-group maxima of (seq, payload) over valid writes: the fold's aggregation, usable in streams.
+
+    Each group's validity (exact kind, payload present) is part of its own
+    aggregate, so a job that reads one group never reads the others' columns.
+    """
     kind = F.col("kind")
     return [
-        F.max(F.when(kind == k, F.struct(F.col("seq").alias("seq"), F.col(p).alias("v")))).alias(k)
+        F.max(F.when((kind == k) & payload_present(k), F.struct(F.col("seq").alias("seq"), F.col(p).alias("v"))))
+        .alias(k)
         for k, p in GROUP_PAYLOAD.items()
     ]
 
 
-def fold_writes(writes: DataFrame) -> DataFrame:
-    """Fold valid writes (copies allowed) into the nested state, one row per uid."""
-    return resolve_groups(_write_rows(writes).groupBy("uid").agg(*group_maxima()))
+def fold_writes(writes: DataFrame, require_any: bool = True) -> DataFrame:
+    """Fold writes (invalid ones and copies allowed) into the nested state, one row per uid.
+
+    With ``require_any`` only uids with at least one valid write are kept;
+    callers that filter on one group anyway may skip it so the other groups'
+    columns are never read.
+    """
+    folded = _write_rows(writes.filter(has_valid_uid())).groupBy("uid").agg(*group_maxima())
+    if require_any:
+        folded = folded.filter(F.col("signup").isNotNull() | F.col("booking").isNotNull()
+                               | F.col("card").isNotNull() | F.col("confirm").isNotNull())
+    return resolve_groups(folded)
 
 
 def resolve_groups(folded: DataFrame) -> DataFrame:
@@ -125,11 +139,11 @@ def nest_state(flat: DataFrame) -> DataFrame:
     )
 
 
-def replay(writes: DataFrame) -> DataFrame:
-    """Current nested state from a raw write log (validates, then folds)."""
-    return fold_writes(valid_writes(writes))
+def replay(writes: DataFrame, require_any: bool = True) -> DataFrame:
+    """Current nested state from a raw write log."""
+    return fold_writes(writes, require_any)
 
 
-def replay_flat(writes: DataFrame) -> DataFrame:
+def replay_flat(writes: DataFrame, require_any: bool = True) -> DataFrame:
     """Current state from a raw write log, in the published flat columns."""
-    return flatten_state(replay(writes)).select(*STATE_COLUMNS)
+    return flatten_state(replay(writes, require_any)).select(*STATE_COLUMNS)

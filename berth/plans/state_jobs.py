@@ -38,9 +38,14 @@ def user_state_store(spark: SparkSession, root: str) -> SnapshotStore:
     return SnapshotStore(spark, job_folder(spark, "user_state", data_slug(root)))
 
 
-def current_state(spark: SparkSession, root: str) -> DataFrame:
-    """Flat current state folded from the whole write log (lazy, nothing written)."""
-    return st.replay_flat(Tables(spark, root).user_writes)
+def current_state(spark: SparkSession, root: str, require_any: bool = True) -> DataFrame:
+    """Flat current state folded from the whole write log (lazy, nothing written).
+
+    ``require_any=False`` keeps uids whose writes are all invalid, with every
+    group NULL; jobs that keep only rows with a booking use it so the fold
+    reads the booking columns alone.
+    """
+    return st.replay_flat(Tables(spark, root).user_writes, require_any)
 
 
 def current_state_nested(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +62,7 @@ def replay_user_state(spark: SparkSession, root: str) -> DataFrame:
 
 def cart_view(spark: SparkSession, root: str) -> DataFrame:
     """Every user's cart now: destination, room, price and dates of the current booking."""
-    return views.cart_view(current_state(spark, root))
+    return views.cart_view(current_state(spark, root, require_any=False))
 
 
 def refresh_user_state(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +169,7 @@ def abandoned_bookings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def passenger_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return views.passenger_manifest(current_state(spark, root))
+    return views.passenger_manifest(current_state(spark, root, require_any=False))
 
 
 def orphan_user_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from berth.schemas import PASSENGER_FIELDS, TOKEN_FIELDS, WRITE_KINDS
+from berth.schemas import PASSENGER_FIELDS, PAYLOAD_OF_KIND, TOKEN_FIELDS, WRITE_KINDS
 
 
 def _tokens_present(booking: Column) -> Column:
@@ -21,6 +21,17 @@ def _tokens_present(booking: Column) -> Column:
     return cond
 
 
+def payload_present(kind: str) -> Column:
+    """The payload of a ``kind`` write is there (a booking needs all five tokens)."""
+    if kind == "booking":
+        return _tokens_present(F.col("booking"))
+    return F.col(PAYLOAD_OF_KIND[kind]).isNotNull()
+
+
+def has_valid_uid() -> Column:
+    return F.col("uid").isNotNull() & (F.col("uid") != "")
+
+
 def write_reject_reason(df: DataFrame) -> Column:
     """NULL for a valid write, else why it is quarantined."""
     kind = F.col("kind")
