@@ -28,13 +28,17 @@ def auth_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def booking_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Browsers reaching each booking step in order."""
-    return jr.booking_funnel(_once(Tables(spark, root).page_requests))
+    """Browsers reaching each booking step in order.
+
+    The funnel is built from per-browser minima of seq, which copies of a
+    row do not change, so the log is used without de-duplication.
+    """
+    return jr.booking_funnel(Tables(spark, root).page_requests)
 
 
 def funnel_by_destination(spark: SparkSession, root: str) -> DataFrame:
     """The booking funnel split by the destination chosen on entering the dates step."""
-    return jr.funnel_by_destination(_once(Tables(spark, root).page_requests))
+    return jr.funnel_by_destination(Tables(spark, root).page_requests)
 
 
 def browse_sessions(spark: SparkSession, root: str) -> DataFrame:
