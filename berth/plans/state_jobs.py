@@ -161,14 +161,17 @@ def lookup_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmation numbers that are shared, lack a booking or card, or predate the booking."""
     return views.audit_confirmations(current_state(spark, root))
 
 
 def abandoned_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Current bookings never paid, or never confirmed after they were made."""
     return views.abandoned_bookings(current_state(spark, root))
 
 
 def passenger_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every traveller of every current booking, one row per passenger slot."""
     return views.passenger_manifest(current_state(spark, root, require_any=False))
 
 
