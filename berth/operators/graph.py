@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 from berth.sources.store import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
-    """(node, label) for every node of an undirected edge list (src, dst); label = smallest node id."""
+def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+    """(node, label) for every node of an undirected edge list (src, dst); label = smallest node id.
+
+    Rounds run until no label changes; labels only decrease, so this ends.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         spread = (
             both.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nlabel"))
