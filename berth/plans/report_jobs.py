@@ -78,15 +78,21 @@ def _norm_name(c):
 
 
 def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct travellers per destination over every booking write ever made."""
+    """Approximate distinct travellers per destination over every booking write ever made.
+
+    Every destination with a booking write gets a row; travellers without a
+    first or last name are not counted (their key is NULL, which the
+    HyperLogLog++ sketch ignores).
+    """
     b = _clean_writes(spark, root).filter(F.col("kind") == "booking")
     t = _traveller_rows(b).select(
         "destination",
         _norm_name(F.col("p.first_name")).alias("first"),
         _norm_name(F.col("p.last_name")).alias("last"),
         strip_ws(F.col("p.dob")).alias("dob"),
-    ).filter(F.col("first").isNotNull() & (F.col("first") != "") & F.col("last").isNotNull() & (F.col("last") != ""))
-    key = F.to_json(F.struct("first", "last", "dob"))
+    )
+    named = F.col("first").isNotNull() & (F.col("first") != "") & F.col("last").isNotNull() & (F.col("last") != "")
+    key = F.when(named, F.to_json(F.struct("first", "last", "dob")))
     return t.groupBy("destination").agg(F.approx_count_distinct(key, rsd=0.01).cast("double").alias("travellers"))
 
 

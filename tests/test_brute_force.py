@@ -79,3 +79,27 @@ def test_duration_quantiles_are_observed_values_near_their_rank(spark, sf001):
         for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_traveller_estimates_stay_within_three_percent(spark, sf001):
+    from berth.plans import report_jobs
+    from berth.sources.writes import distinct_valid_writes
+
+    exact = defaultdict(set)
+    destinations = set()
+    rows = distinct_valid_writes(Tables(spark, sf001).user_writes).filter(F.col("kind") == "booking").collect()
+    for r in rows:
+        b = r["booking"]
+        destinations.add(b["destination"])
+        slots = [b["passenger_one"]]
+        p2 = b["passenger_two"]
+        if p2 is not None and any(p2[f] not in (None, "") for f in p2.asDict()):
+            slots.append(p2)
+        for p in slots:
+            first = (p["first_name"] or "").strip().lower()
+            last = (p["last_name"] or "").strip().lower()
+            if first and last:
+                exact[b["destination"]].add((first, last, None if p["dob"] is None else p["dob"].strip()))
+    got = {r["destination"]: r["travellers"] for r in report_jobs.approx_distinct_travellers(spark, sf001).collect()}
+    assert set(got) == destinations
+    assert all(abs(got[d] - len(exact[d])) <= 0.03 * len(exact[d]) for d in destinations)
