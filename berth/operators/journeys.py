@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from berth.functions import url_page, url_query
+from berth.functions.time import utc_hour
 from berth.operators.sequence import Chunking, carry_first, carry_last, chunking_for
 
 # Pages that send signed-out browsers to the login page.
@@ -154,14 +155,14 @@ def concurrent_sessions_hourly(sessions: DataFrame, auth: DataFrame) -> DataFram
         auth.select(F.col("ts").alias("t"), F.lit(False).alias("_start"))
     )
     bounds = marks.agg(
-        F.date_trunc("hour", F.min(F.when(F.col("_start"), F.col("t")))).alias("lo"),
-        F.date_trunc("hour", F.max(F.when(~F.col("_start"), F.col("t")))).alias("hi"),
+        utc_hour(F.min(F.when(F.col("_start"), F.col("t")))).alias("lo"),
+        utc_hour(F.max(F.when(~F.col("_start"), F.col("t")))).alias("hi"),
     )
     spine = bounds.filter(F.col("lo").isNotNull() & (F.col("lo") <= F.col("hi"))).select(
         F.explode(F.sequence("lo", "hi", hour)).alias("hour")
     )
-    first = F.date_trunc("hour", F.col("start_ts"))
-    last = F.date_trunc("hour", F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    first = utc_hour(F.col("start_ts"))
+    last = utc_hour(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND"))
     s = sessions.select(first.alias("first"), F.when(F.col("end_ts").isNotNull(), last).alias("last"),
                         F.col("end_ts").isNull().alias("open"))
     s = s.filter(F.col("open") | (F.col("last") >= F.col("first")))

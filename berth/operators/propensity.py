@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from berth.functions.time import utc_instant
+from berth.functions.time import utc_hour_of_day, utc_instant
 from berth.operators import journeys as jr
 from berth.operators.sequence import chunking_for, rank_within
 from berth.sources.store import ensure_checkpoint_dir
@@ -43,7 +43,7 @@ def early_features(requests: DataFrame, auth: DataFrame, early_loads: int = EARL
         F.max(F.col("signed_in").cast("double")).alias("f_signed_in"),
         F.min("ts").alias("first_ts"),
     )
-    return feats.withColumn("f_hour", F.hour("first_ts").cast("double"))
+    return feats.withColumn("f_hour", utc_hour_of_day(F.col("first_ts")).cast("double"))
 
 
 def conversion_labels(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berth.functions.time import utc_date
+
 from berth.functions import url_page, url_query, url_well_formed
 from berth.operators import screening as sc
 from berth.operators import state as st
@@ -35,7 +37,7 @@ def _store(spark: SparkSession, root: str, name: str) -> str:
 def ingest_user_writes(spark: SparkSession, root: str) -> DataFrame:
     """Append clean writes, each seq once, to the day-partitioned write log; quarantine the rest."""
     raw = Tables(spark, root).user_writes
-    tagged = raw.withColumn("reason", write_reject_reason(raw)).withColumn("day", F.to_date("ts"))
+    tagged = raw.withColumn("reason", write_reject_reason(raw)).withColumn("day", utc_date(F.col("ts")))
     clean = tagged.filter(F.col("reason").isNull()).dropDuplicates(["seq"]).select(
         "seq", "ts", "uid", "kind", *flatten_write_payloads(tagged), "day")
     bad = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"]).select(
@@ -46,7 +48,7 @@ def ingest_user_writes(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_page_requests(spark: SparkSession, root: str) -> DataFrame:
     """Append page loads, each seq once and split into page and query, to a day-partitioned table."""
-    raw = Tables(spark, root).page_requests.withColumn("day", F.to_date("ts"))
+    raw = Tables(spark, root).page_requests.withColumn("day", utc_date(F.col("ts")))
     ok = url_well_formed(F.col("url"))
     good = raw.filter(ok).dropDuplicates(["seq"]).select(
         "seq", "ts", "client_id", "url", "day",

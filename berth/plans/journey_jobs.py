@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berth.functions.time import utc_date
+
 from berth.operators import graph, propensity
 from berth.operators import journeys as jr
 from berth.sources import Tables
@@ -50,7 +52,7 @@ def browse_sessions(spark: SparkSession, root: str) -> DataFrame:
 def redirect_report(spark: SparkSession, root: str) -> DataFrame:
     """Daily requests per page by gate outcome."""
     g = gate_requests(spark, root)
-    return g.groupBy(F.to_date("ts").alias("day"), "page").agg(
+    return g.groupBy(utc_date(F.col("ts")).alias("day"), "page").agg(
         F.count("*").alias("requests"),
         F.count(F.when(F.col("outcome") == "allow", 1)).alias("allowed"),
         F.count(F.when(F.col("outcome") == "redirect", 1)).alias("redirected"),
@@ -78,7 +80,7 @@ def account_sharing(spark: SparkSession, root: str, min_clients: int = 3) -> Dat
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct browsers per day (HyperLogLog++, 1% relative standard deviation)."""
     r = Tables(spark, root).page_requests
-    return r.groupBy(F.to_date("ts").alias("day")).agg(
+    return r.groupBy(utc_date(F.col("ts")).alias("day")).agg(
         F.approx_count_distinct("client_id", rsd=0.01).cast("double").alias("visitors"))
 
 
@@ -86,7 +88,7 @@ def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFra
     """Approximate median, 90th and 99th percentile of closed session lengths per day."""
     s = auth_sessions(spark, root).filter(F.col("end_seq").isNotNull())
     q = F.percentile_approx("duration_seconds", [0.5, 0.9, 0.99], 10000)
-    return s.groupBy(F.to_date("start_ts").alias("day")).agg(
+    return s.groupBy(utc_date(F.col("start_ts")).alias("day")).agg(
         F.count("*").alias("sessions"), q.alias("_q")).select(
         "day", "sessions", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 

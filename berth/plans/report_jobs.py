@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from berth.functions.time import utc_date
+
 from berth.functions import parse_site_date
 from berth.functions.text import is_white_only, squeeze_ws, strip_ws
 from berth.operators.dimensions import broadcast_if_small
@@ -33,7 +35,7 @@ def rebooking_churn(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_write_volume(spark: SparkSession, root: str) -> DataFrame:
     """Valid writes and distinct users per UTC day and kind."""
-    return _clean_writes(spark, root).groupBy(F.to_date("ts").alias("day"), "kind").agg(
+    return _clean_writes(spark, root).groupBy(utc_date(F.col("ts")).alias("day"), "kind").agg(
         F.count("*").alias("writes"), F.countDistinct("uid").alias("users"))
 
 
@@ -52,7 +54,7 @@ def top_destinations_monthly(spark: SparkSession, root: str, n: int = 3) -> Data
     already-aggregated rows: a month holds at most one row per destination.
     """
     b = _clean_writes(spark, root).filter(F.col("kind") == "booking")
-    counts = b.groupBy(F.trunc(F.to_date("ts"), "month").alias("month"),
+    counts = b.groupBy(F.trunc(utc_date(F.col("ts")), "month").alias("month"),
                        F.col("booking.destination").alias("destination")).agg(F.count("*").alias("bookings"))
     w = Window.partitionBy("month").orderBy(F.col("bookings").desc(), F.col("destination").asc())
     return (
@@ -116,7 +118,7 @@ def booking_lead_time(spark: SparkSession, root: str) -> DataFrame:
         F.col("booking.destination").alias("destination"),
         parse_site_date(F.col("booking.start_date")).alias("_start"), "ts")
     keys = t.destinations.select("destination").distinct()
-    lead = F.datediff(F.col("_start"), F.to_date("ts"))
+    lead = F.datediff(F.col("_start"), utc_date(F.col("ts")))
     return (
         b.filter(F.col("_start").isNotNull())
         .join(broadcast_if_small(keys), "destination")
@@ -162,7 +164,7 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 def contact_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily contact messages, distinct senders and empty messages."""
     m = Tables(spark, root).contact_messages.dropDuplicates(["seq"])
-    return m.groupBy(F.to_date("ts").alias("day")).agg(
+    return m.groupBy(utc_date(F.col("ts")).alias("day")).agg(
         F.count("*").alias("messages"), F.countDistinct("uid").alias("senders"),
         F.count(F.when(is_white_only(F.col("message")), 1)).alias("empty"))
 

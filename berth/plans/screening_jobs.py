@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berth.functions.time import utc_date
+
 from berth.operators import screening as sc
 from berth.sources import Tables
 
@@ -37,7 +39,7 @@ def form_error_rates(spark: SparkSession, root: str) -> DataFrame:
 def daily_payment_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Daily payment attempts by screening outcome, with distinct users."""
     s = sc.screen_payments(Tables(spark, root).payment_attempts)
-    return s.groupBy(F.to_date("ts").alias("day"), "outcome").agg(
+    return s.groupBy(utc_date(F.col("ts")).alias("day"), "outcome").agg(
         F.count("*").alias("attempts"), F.countDistinct("uid").alias("users"))
 
 
@@ -82,5 +84,5 @@ def signup_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily sign-up attempts by verdict, with distinct browsers."""
     t = Tables(spark, root)
     v = sc.admit_signups(t.signup_attempts, t.accounts)
-    return v.groupBy(F.to_date("ts").alias("day"), "verdict").agg(
+    return v.groupBy(utc_date(F.col("ts")).alias("day"), "verdict").agg(
         F.count("*").alias("attempts"), F.countDistinct("client_id").alias("clients"))

@@ -174,3 +174,26 @@ def test_confirmation_draws_are_stable_and_in_range(spark):
     a = intake_jobs.confirmation_loads(req).collect()
     b = intake_jobs.confirmation_loads(req).collect()
     assert sorted(a) == sorted(b) and all(1 <= r["number"] <= 10_000_000 for r in a)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from berth.plans import journey_jobs, report_jobs, screening_jobs
+
+    jobs = [report_jobs.daily_write_volume, journey_jobs.concurrent_sessions_hourly, journey_jobs.redirect_report,
+            screening_jobs.daily_payment_outcomes, report_jobs.top_destinations_monthly]
+
+    def collect_all():
+        out = []
+        for job in jobs:
+            df = job(spark, sf0001)
+            df = df.select(*[F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes])
+            out.append(_sorted(df, df.columns))
+        return out
+
+    utc = collect_all()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = collect_all()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == shifted
