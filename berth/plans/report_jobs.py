@@ -180,3 +180,39 @@ def duplicate_message_texts(spark: SparkSession, root: str, min_senders: int = 2
              F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .filter(F.col("senders") >= min_senders)
     )
+
+
+def stale_card_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Current bookings whose stored card was written before the booking, to ask for payment again.
+
+    A new booking keeps the card of an earlier one; these users have not
+    paid for the booking they hold now.
+    """
+    s = current_state(spark, root)
+    return s.filter(F.col("booking_seq").isNotNull() & F.col("card_seq").isNotNull()
+                    & (F.col("card_seq") < F.col("booking_seq"))).select(
+        "uid", "booking_seq", "card_seq", "card_brand", "card_last4",
+        F.col("booking_destination").alias("destination"), F.col("booking_start_date").alias("start_date"))
+
+
+def signup_to_first_booking(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of account creation: accounts, how many booked, and days to their first booking.
+
+    The first booking is the account's lowest-seq valid booking write; days
+    run from the UTC date of account creation to the UTC date of that write.
+    Weeks start on Monday.
+    """
+    t = Tables(spark, root)
+    first = (
+        _clean_writes(spark, root).filter(F.col("kind") == "booking")
+        .groupBy("uid").agg(F.min(F.struct("seq", "ts")).alias("_first"))
+    )
+    acc = t.accounts.select("uid", "created_at").join(first, "uid", "left")
+    days = F.datediff(utc_date(F.col("_first.ts")), utc_date(F.col("created_at")))
+    return acc.groupBy(F.date_trunc("week", utc_date(F.col("created_at"))).cast("date").alias("week")).agg(
+        F.count("*").alias("accounts"),
+        F.count("_first").alias("booked"),
+        F.avg(days).alias("avg_days_to_booking"),
+        F.min(days).cast("int").alias("min_days"),
+        F.max(days).cast("int").alias("max_days"),
+    )
