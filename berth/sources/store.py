@@ -49,8 +49,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
+# Version of the on-disk layout of everything jobs write; a layout change
+# gets a new folder so no job reads what an older layout wrote.
+LAYOUT = "berth-3"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
-    return "/".join([store_root(spark), *parts])
+    return "/".join([store_root(spark), LAYOUT, *parts])
 
 
 def new_run_folder(spark: SparkSession, *parts: str) -> str:
