@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.schemas import CARD_FIELDS, PASSENGER_FIELDS, SEQ_COLUMNS, STATE_COLUMNS, TOKEN_FIELDS
-from berth.sources.writes import has_valid_uid, payload_present, valid_writes
+from berth.sources.writes import has_valid_uid, payload_present
 
 WRITE_COLUMNS = ["uid", "seq", "kind", "signup", "booking", "card", "confirmation_number"]
 GROUP_PAYLOAD = {"signup": "signup", "booking": "booking", "card": "card", "confirm": "confirmation_number"}

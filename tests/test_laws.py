@@ -12,6 +12,7 @@ from berth.plans import intake_jobs, state_jobs
 from berth.schemas import STATE_COLUMNS, TABLES
 from berth.sources import SnapshotStore, Tables, job_folder
 from berth.sources.logs import append_once
+from berth.sources.writes import valid_writes
 from berth.sources.tree import LOADED_COLUMNS, export_user_tree, read_user_tree, tree_lines
 from compare import rows_of_spark
 
@@ -81,7 +82,7 @@ def test_replay_equals_sequential_fold_for_any_order_copies_and_split(spark, sf0
     df = spark.createDataFrame(shuffled, TABLES["user_writes"])
     first = spark.createDataFrame(shuffled[:half], TABLES["user_writes"])
     second = spark.createDataFrame(shuffled[half:], TABLES["user_writes"])
-    for state in (st.replay(df), st.merge_into_state(st.replay(first), st.valid_writes(second))):
+    for state in (st.replay(df), st.merge_into_state(st.replay(first), valid_writes(second))):
         got = {r["uid"]: r.asDict(recursive=True) for r in state.collect()}
         assert set(got) == set(want)
         for uid, doc in want.items():
@@ -116,7 +117,7 @@ def test_point_in_time_state_ignores_later_rows(spark, sf001):
 def test_upserts_equal_replay_over_the_extended_log(spark, sf001):
     t = Tables(spark, sf001)
     forms = state_jobs.booking_form_writes(t.booking_forms)
-    base = st.valid_writes(t.user_writes).select(*st.WRITE_COLUMNS)
+    base = valid_writes(t.user_writes).select(*st.WRITE_COLUMNS)
     want = st.flatten_state(st.fold_writes(base.unionByName(forms))).select(*STATE_COLUMNS)
     assert _sorted(state_jobs.upsert_bookings(spark, sf001), STATE_COLUMNS) == _sorted(want, STATE_COLUMNS)
 
@@ -164,7 +165,7 @@ def test_ingest_rerun_adds_nothing(spark, sf0001):
     first = intake_jobs.ingest_user_writes(spark, sf0001).count()
     second = intake_jobs.ingest_user_writes(spark, sf0001).count()
     raw = Tables(spark, sf0001).user_writes
-    assert first == second == st.valid_writes(raw).select("seq").distinct().count()
+    assert first == second == valid_writes(raw).select("seq").distinct().count()
 
 
 def test_confirmation_draws_are_stable_and_in_range(spark):
@@ -197,3 +198,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == shifted
+
+
+def test_signup_intake_keys_are_new_unique_and_stable(spark, sf0001):
+    t = Tables(spark, sf0001)
+    first = {r["seq"]: r["uid"] for r in intake_jobs.signup_intake(spark, sf0001).collect()}
+    again = {r["seq"]: r["uid"] for r in intake_jobs.signup_intake(spark, sf0001).collect()}
+    existing = {r["uid"] for r in t.accounts.select("uid").collect()}
+    assert first == again and len(set(first.values())) == len(first) and not set(first.values()) & existing
+    admitted = {r["seq"] for r in intake_jobs.sc.admit_signups(t.signup_attempts, t.accounts).collect()
+                if r["verdict"] == "ok"}
+    assert set(first) == admitted
