@@ -27,11 +27,28 @@ INCLUDES = {
     "ADMIT_SIGNUPS_STATEMENT": "admit_signups",
     "GATE_REQUESTS_STATEMENT": "gate_requests",
     "DECODE_SELECTIONS_STATEMENT": "decode_selections",
+    "EXTRACT_OFFERS_STATEMENT": "extract_offers",
+}
+
+
+# Current state over a slice of the write log: token -> the rows it folds.
+STATE_SLICES = {
+    "STATE_BEFORE_2026_05_01": "SELECT * FROM user_writes WHERE ts < TIMESTAMPTZ '2026-05-01 00:00:00+00'",
+    "STATE_BEFORE_2026_09_01": "SELECT * FROM user_writes WHERE ts < TIMESTAMPTZ '2026-09-01 00:00:00+00'",
+    "STATE_AT_2026_06_30_END": "SELECT * FROM user_writes WHERE ts <= TIMESTAMPTZ '2026-06-30 23:59:59.999999+00'",
+    "STATE_WITH_LATE_SIGNUPS_2026_07_01": (
+        "SELECT * FROM user_writes WHERE ts < TIMESTAMPTZ '2026-07-01 00:00:00+00' "
+        "OR (ts >= TIMESTAMPTZ '2026-07-01 00:00:00+00' AND kind = 'signup')"
+    ),
 }
 
 
 def load_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
+    for token, rows in STATE_SLICES.items():
+        if token in text:
+            state = load_sql("replay_user_state").replace("FROM user_writes", f"FROM ({rows})")
+            text = text.replace(token, state)
     for _ in range(3):
         for token, piece in INCLUDES.items():
             if token in text:
