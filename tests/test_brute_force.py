@@ -103,3 +103,28 @@ def test_traveller_estimates_stay_within_three_percent(spark, sf001):
     got = {r["destination"]: r["travellers"] for r in report_jobs.approx_distinct_travellers(spark, sf001).collect()}
     assert set(got) == destinations
     assert all(abs(got[d] - len(exact[d])) <= 0.03 * len(exact[d]) for d in destinations)
+
+
+def test_confirmation_assignment_matches_a_sequential_application(spark, sf001):
+    from berth.plans import intake_jobs, state_jobs
+
+    t = Tables(spark, sf001)
+    loads = {r["seq"]: (r["key"], r["number"]) for r in
+             intake_jobs.confirmation_loads(t.page_requests.dropDuplicates(["seq"])).collect()}
+    state = {r["uid"]: r for r in state_jobs.current_state(spark, sf001).collect()}
+    latest = {}
+    for seq, (key, number) in sorted(loads.items()):
+        latest[key] = (seq, number)
+    want = {}
+    for key, (seq, number) in latest.items():
+        row = state.get(key)
+        confirm_seq, confirmation = seq, number
+        if row is not None:
+            if row["confirm_seq"] is not None and row["confirm_seq"] > seq:
+                confirm_seq, confirmation = row["confirm_seq"], row["confirmation_number"]
+            if row["signup_seq"] is not None and row["signup_seq"] > confirm_seq:
+                confirm_seq, confirmation = None, None
+        want[key] = (confirm_seq, confirmation, row is None)
+    got = {r["uid"]: (r["confirm_seq"], r["confirmation_number"], r["created"])
+           for r in intake_jobs.assign_confirmations(spark, sf001).collect()}
+    assert got == want
