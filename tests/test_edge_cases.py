@@ -238,3 +238,51 @@ def test_offer_links_decode_back_to_the_offer(spark):
     row = decode_selections(req).first()
     assert (row["destination"], str(row["start_date"]), row["room_type"], float(row["room_price"]), row["complete"]) == (
         "Azores", "2026-03-04", "Ocean View A", 449.0, True)
+
+
+def test_contacts_keep_repeated_empty_texts_and_drop_unknown_senders(spark):
+    from berth.plans.intake_jobs import contact_rows
+
+    messages = spark.createDataFrame([
+        (1, datetime(2026, 1, 1), "u1", ""), (2, datetime(2026, 1, 1), "u1", ""),
+        (3, datetime(2026, 1, 1), "ghost", "hello"), (4, datetime(2026, 1, 1), None, "hi"),
+    ], TABLES["contact_messages"])
+    accounts = spark.createDataFrame([("u1", "u1@example.com", datetime(2026, 1, 1))], TABLES["accounts"])
+    got = sorted((r["seq"], r["message"], r["email"]) for r in contact_rows(messages, accounts).collect())
+    assert got == [(1, "", "u1@example.com"), (2, "", "u1@example.com")]
+    keys = {r["contact_key"] for r in contact_rows(messages, accounts).collect()}
+    assert len(keys) == 2
+
+
+def test_latest_confirmation_load_wins_and_empty_keys_are_skipped(spark):
+    from berth.plans.intake_jobs import confirmation_loads
+
+    req = requests_df(spark, [(5, "c", "https://h.test/confirmation.html?u1"),
+                              (9, "c", "https://h.test/confirmation.html?u1"),
+                              (7, "c", "https://h.test/confirmation.html?"),
+                              (8, "c", "https://h.test/confirmation.html")])
+    loads = confirmation_loads(req)
+    writes = loads.select(F.col("key").alias("uid"), "seq", F.lit("confirm").alias("kind"),
+                          F.lit(None).cast(TABLES["user_writes"]["signup"].dataType).alias("signup"),
+                          F.lit(None).cast(TABLES["user_writes"]["booking"].dataType).alias("booking"),
+                          F.lit(None).cast(TABLES["user_writes"]["card"].dataType).alias("card"),
+                          F.col("number").alias("confirmation_number"))
+    state = st.replay_flat(writes.withColumn("ts", F.lit(datetime(2026, 1, 1))))
+    rows = state.collect()
+    nine = [r["number"] for r in loads.collect() if r["seq"] == 9][0]
+    assert sorted(r["seq"] for r in loads.collect()) == [5, 9]
+    assert [(r["uid"], r["confirm_seq"], r["confirmation_number"]) for r in rows] == [("u1", 9, nine)]
+
+
+def test_resolve_flags_labels_and_price_mismatch(spark):
+    d = spark.createDataFrame([("Maxico", "Mexico", "Louisana")], TABLES["destinations"])
+    s = spark.createDataFrame([(0, "6/04/2019", "6/09/2019")], TABLES["sailings"])
+    r = spark.createDataFrame([(1, "Gold Suite 1", "$499.99")], TABLES["rooms"])
+    rows = [write(1, "u1", "booking", booking(dest="Maxico", start="6/04/2019", end="6/09/2019",
+                                              room="Gold%20Suite%201", price="$1.00")),
+            write(2, "u2", "booking", booking(dest="undefined", start="6/04/2019", end="6/10/2019",
+                                              room="undefined", price="$1.00"))]
+    got = {x["uid"]: x for x in cat.resolve_bookings(st.replay_flat(writes_df(spark, rows)), d, s, r).collect()}
+    a, b = got["u1"], got["u2"]
+    assert (a["label"], a["port"], a["nights"], a["price_mismatch"], a["unknown_room"]) == ("Mexico", "Louisana", 5, True, False)
+    assert b["unknown_destination"] and b["unknown_sailing"] and b["unknown_room"] and not b["price_mismatch"]
