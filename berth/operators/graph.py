@@ -1,51 +1,61 @@
 """Connected components of the browser-account sign-in graph.
 
-Label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round takes the smallest
-label among its neighbours' labels and then jumps to its label's label.
-The number of rounds grows with the logarithm of the longest path rather
-than with its length.  Each round is a join and a min-aggregation (with a
-map-side partial step, so a node linked to very many others is reduced
-before the shuffle), and the labels are checkpointed to the shared
-checkpoint folder every few rounds so lineage stays short.
+Random-priority contraction: every node is ranked by a hash of its id.  In
+each round every node of the current graph hooks onto the lowest-ranked of
+itself and its neighbours, every edge is replaced by the edge between the
+two hooks (self-loops dropped), and every original node's label follows its
+hook.  The graph shrinks by a constant factor per round in expectation, so
+the number of rounds grows with the logarithm of the graph, even along long
+chains where plain label propagation needs one round per hop.  Each round is
+a min-aggregation (map-side partial step, so a node linked to very many
+others is reduced before the shuffle) and a few joins; the shrinking graph
+and the labels are checkpointed to the shared checkpoint folder so lineage
+stays short.  A component's label is one of its nodes; callers derive any
+other representative (here the smallest uid) with one aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.sources.store import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
-    """(node, label) for every node of an undirected edge list (src, dst); label = smallest node id.
+def _rank(node: Column) -> Column:
+    return F.struct(F.xxhash64(node).alias("h"), node.alias("id"))
 
-    Rounds run until no label changes; labels only decrease, so this ends.
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of an undirected edge list (src, dst); equal labels = same component.
+
+    Rounds run until no edge is left between different hooks; every round
+    strictly lowers the rank of one end of each remaining edge, so this ends.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint()
-    round_no = 0
-    while True:
-        round_no += 1
-        spread = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nlabel"))
+    graph = both.filter(F.col("src") != F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    graph = graph.distinct().checkpoint()
+    labels = graph.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    while graph.limit(1).count() > 0:
+        best = graph.groupBy("a").agg(F.min(_rank(F.col("b"))).alias("_nb"))
+        hook = best.select(
+            F.col("a").alias("x"),
+            F.when(F.col("_nb") < _rank(F.col("a")), F.col("_nb.id")).otherwise(F.col("a")).alias("to"),
+        ).checkpoint()
+        labels = (
+            labels.join(hook.withColumnRenamed("x", "label"), "label", "left")
+            .select("node", F.coalesce(F.col("to"), F.col("label")).alias("label"))
+            .checkpoint()
+        )
+        graph = (
+            graph.join(hook.select(F.col("x").alias("a"), F.col("to").alias("a2")), "a")
+            .join(hook.select(F.col("x").alias("b"), F.col("to").alias("b2")), "b")
+            .select(F.col("a2").alias("a"), F.col("b2").alias("b"))
+            .filter(F.col("a") != F.col("b"))
+            .distinct()
+            .checkpoint()
         )
-        merged = labels.join(spread, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"))
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = merged.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.cache()
-        changed = jumped.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
     return labels
 
 
