@@ -128,3 +128,20 @@ def test_confirmation_assignment_matches_a_sequential_application(spark, sf001):
     got = {r["uid"]: (r["confirm_seq"], r["confirmation_number"], r["created"])
            for r in intake_jobs.assign_confirmations(spark, sf001).collect()}
     assert got == want
+
+
+def test_components_of_long_chains_and_stars(spark):
+    from berth.operators.graph import connected_components
+
+    edges = [(f"p{i}", f"p{i + 1}") for i in range(300)]            # one long chain
+    edges += [("hub", f"s{i}") for i in range(200)]                  # one star
+    edges += [("x1", "x2"), ("x2", "x1"), ("x3", "x3"), ("y1", "y2")]  # repeats, a self-loop, a pair
+    df = spark.createDataFrame(edges, "src string, dst string")
+    labels = {r["node"]: r["label"] for r in connected_components(df).collect()}
+    groups = defaultdict(set)
+    for node, label in labels.items():
+        groups[label].add(node)
+    got = sorted(sorted(g) for g in groups.values())
+    want = sorted([sorted(f"p{i}" for i in range(301)), sorted(["hub"] + [f"s{i}" for i in range(200)]),
+                   ["x1", "x2"], ["y1", "y2"]])
+    assert got == want
