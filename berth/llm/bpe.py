@@ -32,7 +32,7 @@ SEAM = re.compile(r"(?<=\S) (?=\S)")
 #: Ranks that share a leaf of the bitmap, as a power of two.
 LEAF_BITS = 8
 #: Encoded words kept per Python worker; a full cache is emptied.
-CACHE_SIZE = 1_000_000
+CACHE_SIZE = 600_000
 
 
 class RankQueue:
@@ -75,7 +75,7 @@ class BytePairCodec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.find = regex.compile(pattern).findall
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str | tuple[str], bytes] = {}
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
         self.size = max(self.tokens) + 1
         joins = sorted(
@@ -152,28 +152,34 @@ class BytePairCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers.
 
-        Words are cut at single spaces, which the split pattern never matches
-        across, and encoded once; the first word of a text has no space before it.
+        Texts are cut at single spaces, which the split pattern never matches
+        across, and each word is encoded once with the space before it.  The
+        first word of a text has none and is kept under its own key.  Words are
+        cut twice, so that those of all texts are never held at once.
         """
-        split = [SEAM.split(text) if text else [] for text in texts]
         if len(self.cache) > CACHE_SIZE:
             self.cache.clear()
-        new = {" " + word for words in split for word in words[1:] if " " + word not in self.cache}
-        new |= {words[0] for words in split if words and words[0] not in self.cache}
-        self._learn(list(new))
-        known = self.cache.__getitem__
-        return [
-            known(words[0]) + b"".join([known(" " + word) for word in words[1:]]) if words else b"" for words in split
-        ]
-
-    def _learn(self, words: list[str]) -> None:
+        new = set()
+        for text in texts:
+            first, *words = SEAM.split(text)
+            new.update(words)
+            new.add((first,))
+        self._learn([word for word in new if word not in self.cache])
+        known, out = self.cache.__getitem__, []
+        for text in texts:
+            first, *words = SEAM.split(text)
+            out.append(known((first,)) + b"".join(map(known, words)))
+        return out
+
+    def _learn(self, words: list[str | tuple[str]]) -> None:
         """Put words into the cache."""
-        found = [self.find(word) for word in words]
+        found = [self.find(word[0] if isinstance(word, tuple) else " " + word) for word in words]
         pieces = list({piece for parts in found for piece in parts})
+        packed = {}
         if pieces:
             merged = self.merge([piece.encode() for piece in pieces])
             packed = dict(zip(pieces, [ids.astype("<u4").tobytes() for ids in merged]))
-            self.cache.update(zip(words, [b"".join([packed[piece] for piece in parts]) for parts in found]))
+        self.cache.update(zip(words, [b"".join([packed[piece] for piece in parts]) for parts in found]))
 
     def decode(self, packed: bytes) -> bytes:
         """Bytes that a run of packed ids stands for."""
