@@ -29,6 +29,7 @@ SPLIT_PATTERN = (
 )
 #: A single space between visible characters: no pre-token crosses its left side.
 SEAM = re.compile(r"(?<=\S) (?=\S)")
+BLANKS = re.compile(r"\s\s")
 #: Ranks that share a leaf of the bitmap, as a power of two.
 LEAF_BITS = 8
 #: Encoded words kept per Python worker; a full cache is emptied.
@@ -92,8 +93,8 @@ class BytePairCodec:
         found = np.searchsorted(self.pair_keys, keys)
         return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], -1)
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each pre-token; none may be empty."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each pre-token; none may be empty."""
         token = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
         n = len(token)
         ends = np.cumsum([len(piece) for piece in pieces])
@@ -129,7 +130,8 @@ class BytePairCodec:
             if len(inner):
                 queue.push(pair[inner], inner)
         kept = np.flatnonzero(live)
-        return np.split(token[kept], np.searchsorted(kept, ends[:-1]))
+        packed, bounds = token[kept].astype("<u4").tobytes(), (4 * np.searchsorted(kept, ends)).tolist()
+        return [packed[start:end] for start, end in zip([0, *bounds], bounds)]
 
     def _leftmost(self, queue: RankQueue, rank: int, at: np.ndarray, token: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Positions of one rank that merge now; of overlapping pairs every second one drops out.
@@ -161,13 +163,13 @@ class BytePairCodec:
             self.cache.clear()
         new = set()
         for text in texts:
-            first, *words = SEAM.split(text)
+            first, *words = words_of(text)
             new.update(words)
             new.add((first,))
         self._learn([word for word in new if word not in self.cache])
         known, out = self.cache.__getitem__, []
         for text in texts:
-            first, *words = SEAM.split(text)
+            first, *words = words_of(text)
             out.append(known((first,)) + b"".join(map(known, words)))
         return out
 
@@ -177,8 +179,7 @@ class BytePairCodec:
         pieces = list({piece for parts in found for piece in parts})
         packed = {}
         if pieces:
-            merged = self.merge([piece.encode() for piece in pieces])
-            packed = dict(zip(pieces, [ids.astype("<u4").tobytes() for ids in merged]))
+            packed = dict(zip(pieces, self.merge([piece.encode() for piece in pieces])))
         self.cache.update(zip(words, [b"".join([packed[piece] for piece in parts]) for parts in found]))
 
     def decode(self, packed: bytes) -> bytes:
@@ -186,6 +187,11 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+def words_of(text: str) -> list[str]:
+    """A text cut at its seams; without neighbouring blanks every space is one."""
+    return SEAM.split(text) if BLANKS.search(text) else text.split(" ")
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Merge ranks of a rank file: a line per token, its bytes in base64 and its rank."""
     with open(path, "rb") as lines:
