@@ -33,7 +33,9 @@ BLANKS = re.compile(r"\s\s")
 #: Ranks that share a leaf of the bitmap, as a power of two.
 LEAF_BITS = 8
 #: Encoded words kept per Python worker; a full cache is emptied.
-CACHE_SIZE = 600_000
+CACHE_SIZE = 200_000
+#: Characters encoded together, about.
+SLICE = 6_000_000
 
 
 class RankQueue:
@@ -89,24 +91,24 @@ class BytePairCodec:
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of neighbouring tokens, -1 for those that never merge."""
-        keys = left * self.size + right
+        keys = left.astype(np.int64) * self.size + right
         found = np.searchsorted(self.pair_keys, keys)
         return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], -1)
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Packed token ids of each pre-token; none may be empty."""
-        token = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        token = self.single[np.frombuffer(b"".join(pieces), np.uint8)].astype(np.int32)
         n = len(token)
         ends = np.cumsum([len(piece) for piece in pieces])
         #: Last token of its pre-token; it has no right neighbour to merge with.
         last = np.zeros(n + 1, bool)
         last[ends - 1] = True
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         live = np.ones(n, bool)
-        pair = np.full(n + 1, -1)
+        pair = np.full(n + 1, -1, np.int32)
         pair[: n - 1] = np.where(last[: n - 1], -1, self.rank(token[:-1], token[1:]))
         queue = RankQueue()
-        queue.push(pair[at := np.flatnonzero(pair >= 0)], at)
+        queue.push(pair[at := np.flatnonzero(pair >= 0).astype(np.int32)], at)
         while queue.root:
             rank, at = queue.pop()
             at = np.unique(at[pair[at] == rank]) if len(at) > 1 else at[pair[at] == rank]
@@ -213,7 +215,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", o
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = BytePairCodec(table.value)
         for texts in batches:
-            ids = codec.encode([value or "" for value in texts])
+            size = texts.str.len().fillna(0).cumsum() // SLICE
+            ids = [packed for _, some in texts.groupby(size) for packed in codec.encode([value or "" for value in some])]
             yield pd.DataFrame(
                 {
                     "ids": ids,
