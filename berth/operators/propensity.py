@@ -55,14 +55,19 @@ def conversion_labels(requests: DataFrame) -> DataFrame:
 
 
 def conversion_propensity(requests: DataFrame, auth: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
-    """Score every browser; the model is fit on browsers first seen before ``train_before``."""
-    feats = early_features(requests, auth).join(conversion_labels(requests), "client_id")
+    """Score every browser; the model is fit on browsers first seen before ``train_before``.
+
+    Only what had happened by then labels them for training; ``converted``
+    tells the outcome over the whole log.
+    """
+    past = conversion_labels(requests.filter(F.col("ts") < utc_instant(train_before))).withColumnRenamed("label", "past_label")
+    feats = early_features(requests, auth).join(conversion_labels(requests), "client_id").join(past, "client_id", "left")
     cols = [c for c in feats.columns if c.startswith("f_")]
     ensure_checkpoint_dir(requests.sparkSession)
     # Materialised once: the model reads it for every optimiser step and to score.
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(feats).checkpoint()
     train = data.filter(F.col("first_ts") < utc_instant(train_before))
-    model = LogisticRegression(maxIter=25, regParam=0.01, labelCol="label").fit(train)
+    model = LogisticRegression(maxIter=25, regParam=0.01, labelCol="past_label").fit(train)
     scored = model.transform(data)
     return scored.select(
         "client_id", "first_ts",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from berth.functions.time import utc_date
 
 from berth.functions import url_page, url_query, url_well_formed
+from berth.operators import journeys as jr
 from berth.operators import screening as sc
 from berth.operators import state as st
 from berth.plans.state_jobs import (
@@ -22,7 +23,7 @@ from berth.schemas import BOOKING, CARD, SIGNUP, STATE_COLUMNS, state_flat_schem
 from berth.sources import SnapshotStore, Tables, job_folder, new_run_folder
 from berth.sources.logs import append_once
 from berth.sources.tree import export_user_tree as export_tree
-from berth.sources.tree import write_user_tree
+from berth.sources.tree import LOADED_COLUMNS, read_user_tree, write_user_tree
 from berth.sources.writes import flatten_write_payloads, write_reject_reason
 
 # Seed of the confirmation number draw; the same seed, key and load always draw the same number.
@@ -187,7 +188,7 @@ def profile_rows(verdicts: DataFrame) -> DataFrame:
     ok = verdicts.filter(F.col("verdict") == "ok")
     return ok.select(
         "seq",
-        F.sha2(F.concat_ws(":", F.lit("profile"), F.col("seq").cast("string")), 256).substr(1, 20).alias("profile_id"),
+        F.sha2(F.concat_ws(":", F.lit("profile"), F.col("seq").cast("string")), 256).alias("profile_id"),
         "first_name", "last_name", "email",
         *[F.lit("").alias(c) for c in ("destination", "suite", "date", "confirmation_num")],
     )
@@ -199,29 +200,44 @@ def insert_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profile_rows(sc.admit_signups(t.signup_attempts, t.accounts))
 
 
+def set_destinations(profiles: DataFrame, accounts: DataFrame, picks: DataFrame) -> DataFrame:
+    """Profiles with the latest destination picked after each was made.
+
+    A profile belongs to the account with its address, letter case aside;
+    ``picks`` (uid, seq, destination) are what signed-in accounts chose.
+    Profiles without a later pick keep their destination, and no pick makes a
+    new profile.
+    """
+    owners = accounts.select("uid", F.lower("email").alias("address")).dropDuplicates(["address"])
+    chosen = (
+        profiles.select(F.col("seq").alias("made"), F.lower("email").alias("address"))
+        .join(owners, "address")
+        .join(picks, "uid")
+        .filter(F.col("seq") > F.col("made"))
+        .groupBy(F.col("made").alias("seq"))
+        .agg(F.max_by("destination", "seq").alias("picked"))
+    )
+    return profiles.join(chosen, "seq", "left").withColumn("destination", F.coalesce("picked", "destination")).select(*profiles.columns)
+
+
 def update_profile_destination(spark: SparkSession, root: str) -> DataFrame:
-    """Set each existing profile's destination to the latest destination its browser picked.
+    """Set each existing profile's destination to the latest one its account picked since.
 
-    A profile belongs to the browser that submitted its sign-up; a pick is a
-    load of the dates page, whose query is the destination.  Browsers with
-    no profile never create one.
+    A pick is a load of the dates page, whose query is the destination, by a
+    browser that is signed in to the account.
     """
     t = Tables(spark, root)
-    verdicts = sc.admit_signups(t.signup_attempts, t.accounts)
-    profiles = profile_rows(verdicts).join(verdicts.select("seq", "client_id"), "seq")
-    picks = (
-        t.page_requests.dropDuplicates(["seq"])
-        .filter(url_page(F.col("url")) == "dates.html")
-        .select("client_id", F.struct("seq", url_query(F.col("url")).alias("destination")).alias("p"))
-        .filter(F.col("p.destination").isNotNull())
-        .join(profiles.select("client_id").distinct(), "client_id", "left_semi")
-        .groupBy("client_id").agg(F.max("p").alias("p"))
-    )
-    return profiles.join(picks, "client_id", "left").select(
-        "seq", "profile_id", "first_name", "last_name", "email",
-        F.coalesce(F.col("p.destination"), F.col("destination")).alias("destination"),
-        "suite", "date", "confirmation_num",
-    )
+    loads = t.page_requests.dropDuplicates(["seq"]).filter(url_page(F.col("url")) == "dates.html")
+    users = jr.gate_requests(loads, t.auth_events.dropDuplicates(["seq"])).filter("uid IS NOT NULL").select("seq", "uid")
+    picks = loads.select("seq", url_query(F.col("url")).alias("destination")).filter("destination IS NOT NULL").join(users, "seq")
+    return set_destinations(insert_profiles(spark, root), t.accounts, picks)
+
+
+def load_user_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a keyed document tree into typed user rows; what is no document is written to ``tree_rejects``."""
+    users, rejects = read_user_tree(spark, folder)
+    rejects.write.parquet(new_run_folder(spark, "tree_rejects", data_slug(folder)))
+    return users.select(*LOADED_COLUMNS)
 
 
 def export_user_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -78,10 +78,10 @@ def account_sharing(spark: SparkSession, root: str, min_clients: int = 3) -> Dat
 
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct browsers per day (HyperLogLog++, 1% relative standard deviation)."""
+    """Approximate distinct browsers per day (HyperLogLog++, 0.5% relative standard deviation)."""
     r = Tables(spark, root).page_requests
     return r.groupBy(utc_date(F.col("ts")).alias("day")).agg(
-        F.approx_count_distinct("client_id", rsd=0.01).cast("double").alias("visitors"))
+        F.approx_count_distinct("client_id", rsd=0.005).cast("double").alias("visitors"))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -95,7 +95,7 @@ def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
     )
     named = F.col("first").isNotNull() & (F.col("first") != "") & F.col("last").isNotNull() & (F.col("last") != "")
     key = F.when(named, F.to_json(F.struct("first", "last", "dob")))
-    return t.groupBy("destination").agg(F.approx_count_distinct(key, rsd=0.01).cast("double").alias("travellers"))
+    return t.groupBy("destination").agg(F.approx_count_distinct(key, rsd=0.005).cast("double").alias("travellers"))
 
 
 def traveller_directory(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,10 @@ def cart_view(spark: SparkSession, root: str) -> DataFrame:
     return views.cart_view(current_state(spark, root, require_any=False))
 
 
+# Raised when the state fold gives other documents for the same writes, so that stored versions are not reused.
+FOLD_VERSION = 2
+
+
 def refresh_user_state(spark: SparkSession, root: str) -> DataFrame:
     """Bring the snapshot of writes before the cutoff up to date with the writes after it.
 
@@ -86,10 +90,14 @@ def refresh_user_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """Row count, greatest seq and a hash sum of the seqs: names an input for restart tokens."""
+    """Names an input, and the fold that reads it, for restart tokens.
+
+    Made of the row count, the greatest seq and a hash sum of whole rows, so a
+    corrected payload under an old seq makes a new name.
+    """
     row = df.agg(F.count("*").alias("n"), F.max("seq").alias("hi"),
-                 F.sum(F.xxhash64("seq").cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}:{row['hi']}:{row['h']}"
+                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{FOLD_VERSION}:{row['n']}:{row['hi']}:{row['h']}"
 
 
 def user_state_as_of(spark: SparkSession, root: str, instant: datetime = AS_OF_INSTANT) -> DataFrame:

@@ -71,10 +71,12 @@ def read_user_tree(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
 
     Each child is parsed as a JSON variant: objects become typed rows with
     the flat state columns (missing fields NULL, unknown fields ignored);
-    any other child becomes a reject with its key and raw text.
+    any other child becomes a reject with its key and raw text.  A line that
+    is no JSON object (cut short, an array, a number, null) is a reject
+    without a key; blank lines are skipped.
     """
-    lines = spark.read.text(path)
-    nodes = lines.select(F.explode(F.from_json("value", "map<string,variant>")).alias("key", "node"))
+    lines = spark.read.text(path).withColumn("children", F.from_json("value", "map<string,variant>"))
+    nodes = lines.select(F.explode("children").alias("key", "node"))
     is_doc = F.coalesce(F.schema_of_variant("node").startswith("OBJECT"), F.lit(False))
     docs = nodes.filter(is_doc).select(
         F.col("key").alias("uid"), F.try_variant_get("node", "$", SITE_DOCUMENT).alias("d"))
@@ -88,7 +90,8 @@ def read_user_tree(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     cols.append(F.col("d.confirmationNumber").alias("confirmation_number"))
     users = docs.select(*cols)
     rejects = nodes.filter(~is_doc).select("key", F.when(F.col("node").isNotNull(), F.to_json("node")).alias("raw"))
-    return users, rejects
+    malformed = lines.filter(F.col("children").isNull() & (F.trim("value") != "")).select(F.lit(None).cast("string").alias("key"), F.col("value").alias("raw"))
+    return users, rejects.unionByName(malformed)
 
 
 LOADED_COLUMNS = (

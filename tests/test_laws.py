@@ -136,11 +136,14 @@ def test_document_tree_round_trip(spark, sf0001, tmp_path):
     folder = str(tmp_path / "tree")
     lines = tree_lines(export_user_tree(state))
     # Made-up children that are not documents: a bare number and an array.
-    extra = spark.createDataFrame([('{"confirmationNumber": 5}',), ('{"list": [1, 2]}',)], "value string")
+    broken = ['{"u1": {"firstName": "A"', "[1, 2]", "7", "null"]  # made-up lines that are no tree at all
+    extra = spark.createDataFrame([(x,) for x in ['{"confirmationNumber": 5}', '{"list": [1, 2]}', "", *broken]], "value string")
     lines.unionByName(extra).write.text(folder)
     users, rejects = read_user_tree(spark, folder)
     assert _sorted(users, LOADED_COLUMNS) == _sorted(state, LOADED_COLUMNS)
-    assert sorted(r["key"] for r in rejects.collect()) == ["confirmationNumber", "list"]
+    found = rejects.collect()
+    assert sorted(r["key"] for r in found if r["key"]) == ["confirmationNumber", "list"]
+    assert sorted(r["raw"] for r in found if not r["key"]) == sorted(broken)
 
 
 def test_append_once_is_idempotent(spark, tmp_path):
@@ -209,3 +212,21 @@ def test_signup_intake_keys_are_new_unique_and_stable(spark, sf0001):
     admitted = {r["seq"] for r in intake_jobs.sc.admit_signups(t.signup_attempts, t.accounts).collect()
                 if r["verdict"] == "ok"}
     assert set(first) == admitted
+
+
+def test_destinations_come_from_later_picks_of_the_same_account(spark):
+    profiles = spark.createDataFrame([(10, "A@x.test", ""), (20, "b@x.test", ""), (30, "c@x.test", "")], "seq long, email string, destination string")
+    accounts = spark.createDataFrame([("ua", "a@X.test"), ("ub", "b@x.test"), ("ud", "d@x.test")], "uid string, email string")
+    picks = spark.createDataFrame([("ua", 5, "Cuba"), ("ua", 11, "Europe"), ("ua", 12, "Hawaii"), ("ub", 19, "Cuba"), ("ud", 99, "Cuba")], "uid string, seq long, destination string")
+    got = {r["seq"]: r["destination"] for r in intake_jobs.set_destinations(profiles, accounts, picks).collect()}
+    assert got == {10: "Hawaii", 20: "", 30: ""}
+
+
+def test_destinations_are_set_on_the_given_tables(spark, sf001):
+    assert intake_jobs.update_profile_destination(spark, sf001).filter("destination <> ''").count() > 0
+
+
+def test_a_corrected_payload_names_another_input(spark):
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, payload string")
+    second = spark.createDataFrame([(1, "a"), (2, "c")], "seq long, payload string")
+    assert state_jobs.input_fingerprint(first) != state_jobs.input_fingerprint(second)
