@@ -23,7 +23,7 @@ BUDGET = 1.5
 #: Times a document may be taken.
 PASSES = 2
 #: Documents per slice of a source's order, about.
-SLICE = 20_000
+SLICE = 4_000
 #: Ranges of finish time that are summed before the cut.
 RANGES = 4096
 
