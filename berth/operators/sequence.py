@@ -13,8 +13,8 @@ numbers only, carries values across chunk borders.  The widest task then
 holds at most one chunk, and the summary holds one row per (key, chunk).
 Key columns must not be NULL.
 
-``chunking_for`` picks the width from the column's range and row count so a
-chunk holds about ``rows_per_chunk`` rows of the whole table.
+``chunking_for`` picks the width from the range that holds all but the
+outermost values, so that a single stray value does not stretch the chunks.
 """
 
 from __future__ import annotations
@@ -38,19 +38,20 @@ class Chunking:
 def chunking_for(df: DataFrame, order: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
     """Chunk width giving about ``rows_per_chunk`` rows per chunk over the whole table.
 
-    One small aggregation over the ordering column (min, max, count).
+    One small aggregation over the ordering column (the 1st and 99th
+    percentile, and the count); values outside get chunks of the same width.
     """
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    row = df.agg(F.percentile_approx(order, [0.01, 0.99]).alias("ends"), F.count(order).alias("n")).first()
     if row is None or row["n"] == 0:
         return Chunking(0, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    lo, hi, n = int(row["ends"][0]), int(row["ends"][1]), int(row["n"])
     span = hi - lo + 1
     width = max(1, -(-span * rows_per_chunk // n))
     return Chunking(lo, width)
 
 
 def _chunk_col(order: str, chunking: Chunking) -> Column:
-    return F.expr(f"cast((`{order}` - {chunking.origin}) div {chunking.width} as bigint)")
+    return F.floor((F.col(order) - F.lit(chunking.origin)) / F.lit(float(chunking.width))).cast("bigint")
 
 
 CHUNK = "_chunk"

@@ -17,42 +17,61 @@ account writing a large share of all rows) is reduced before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from berth.schemas import CARD_FIELDS, PASSENGER_FIELDS, SEQ_COLUMNS, STATE_COLUMNS, TOKEN_FIELDS
+from berth.schemas import BOOKING, CARD, CARD_FIELDS, PASSENGER_FIELDS, SEQ_COLUMNS, SIGNUP, STATE_COLUMNS, TOKEN_FIELDS
 from berth.sources.writes import has_valid_uid, payload_present
 
 WRITE_COLUMNS = ["uid", "seq", "kind", "signup", "booking", "card", "confirmation_number"]
 GROUP_PAYLOAD = {"signup": "signup", "booking": "booking", "card": "card", "confirm": "confirmation_number"}
 
 
+PAYLOAD_TYPES = {"signup": SIGNUP, "booking": BOOKING, "card": CARD}
+#: What a booking was made for, without its travellers.
+SELECTION = [f"booking.{f}" for f in TOKEN_FIELDS]
+
+
 def _write_rows(writes: DataFrame) -> DataFrame:
     return writes.select(*WRITE_COLUMNS)
 
 
-def group_maxima() -> list[Column]:
+def _payload(name: str, fields: Collection[str] | None) -> Column:
+    """The payload column ``name``, with every field that is not in ``fields`` NULL and so never read."""
+    if fields is None or name not in PAYLOAD_TYPES:
+        return F.col(name)
+    return F.struct(*[
+        (F.col(f"{name}.{f.name}") if f"{name}.{f.name}" in fields else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in PAYLOAD_TYPES[name]
+    ])
+
+
+def group_maxima(fields: Collection[str] | None = None) -> list[Column]:
     """Per-group maxima of (seq, payload) over valid writes: the fold's aggregation, usable in streams.
 
     Each group's validity (exact kind, payload present) is part of its own
     aggregate, so a job that reads one group never reads the others' columns.
+    ``fields`` names the payload fields to carry, such as "booking.destination".
     """
     kind = F.col("kind")
     return [
-        F.max(F.when((kind == k) & payload_present(k), F.struct(F.col("seq").alias("seq"), F.col(p).alias("v"))))
+        F.max(F.when((kind == k) & payload_present(k), F.struct(F.col("seq").alias("seq"), _payload(p, fields).alias("v"))))
         .alias(k)
         for k, p in GROUP_PAYLOAD.items()
     ]
 
 
-def fold_writes(writes: DataFrame, require_any: bool = True) -> DataFrame:
+def fold_writes(writes: DataFrame, require_any: bool = True, fields: Collection[str] | None = None) -> DataFrame:
     """Fold writes (invalid ones and copies allowed) into the nested state, one row per uid.
 
     With ``require_any`` only uids with at least one valid write are kept;
     callers that filter on one group anyway may skip it so the other groups'
-    columns are never read.
+    columns are never read.  Jobs that need few payload fields name them in
+    ``fields``; all others are then NULL, neither read nor shuffled.
     """
-    folded = _write_rows(writes.filter(has_valid_uid())).groupBy("uid").agg(*group_maxima())
+    folded = _write_rows(writes.filter(has_valid_uid())).groupBy("uid").agg(*group_maxima(fields))
     if require_any:
         folded = folded.filter(F.col("signup").isNotNull() | F.col("booking").isNotNull()
                                | F.col("card").isNotNull() | F.col("confirm").isNotNull())
@@ -139,11 +158,11 @@ def nest_state(flat: DataFrame) -> DataFrame:
     )
 
 
-def replay(writes: DataFrame, require_any: bool = True) -> DataFrame:
+def replay(writes: DataFrame, require_any: bool = True, fields: Collection[str] | None = None) -> DataFrame:
     """Current nested state from a raw write log."""
-    return fold_writes(writes, require_any)
+    return fold_writes(writes, require_any, fields)
 
 
-def replay_flat(writes: DataFrame, require_any: bool = True) -> DataFrame:
+def replay_flat(writes: DataFrame, require_any: bool = True, fields: Collection[str] | None = None) -> DataFrame:
     """Current state from a raw write log, in the published flat columns."""
-    return flatten_state(replay(writes, require_any)).select(*STATE_COLUMNS)
+    return flatten_state(replay(writes, require_any, fields)).select(*STATE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.functions import decode_first_two_spaces
@@ -24,6 +24,14 @@ def cart_view(state: DataFrame) -> DataFrame:
     )
 
 
+def has_second_traveller() -> Column:
+    """True when at least one field of the booking's second passenger is neither NULL nor ''."""
+    filled = F.lit(False)
+    for f in PASSENGER_FIELDS:
+        filled = filled | F.coalesce(F.col(f"booking_p2_{f}") != "", F.lit(False))
+    return filled
+
+
 def passenger_manifest(state: DataFrame) -> DataFrame:
     """One row per traveller of each current booking.
 
@@ -36,11 +44,7 @@ def passenger_manifest(state: DataFrame) -> DataFrame:
             *[F.col(f"booking_{prefix}_{f}").alias(f) for f in PASSENGER_FIELDS],
         )
 
-    p2_filled = F.lit(False)
-    for f in PASSENGER_FIELDS:
-        c = F.col(f"booking_p2_{f}")
-        p2_filled = p2_filled | (c.isNotNull() & (c != ""))
-    slots = F.array(slot(1, "p1"), F.when(p2_filled, slot(2, "p2")))
+    slots = F.array(slot(1, "p1"), F.when(has_second_traveller(), slot(2, "p2")))
     return (
         state.filter(F.col("booking_seq").isNotNull())
         .select(

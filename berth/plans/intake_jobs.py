@@ -7,7 +7,7 @@ restart after a stop finds the version it already wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berth.functions.time import utc_date
@@ -35,6 +35,12 @@ def _store(spark: SparkSession, root: str, name: str) -> str:
     return job_folder(spark, name, data_slug(root))
 
 
+def _append_writes(spark: SparkSession, root: str, rows: DataFrame, origin: str) -> DataFrame:
+    """Append flat writes to the write log and return those of their ``origin``, which numbers its own seqs."""
+    log = append_once(spark, rows.withColumn("origin", F.lit(origin)), _store(spark, root, "write_log"), ["seq"], ["origin", "day"])
+    return log.filter(F.col("origin") == origin).drop("origin")
+
+
 def ingest_user_writes(spark: SparkSession, root: str) -> DataFrame:
     """Append clean writes, each seq once, to the day-partitioned write log; quarantine the rest."""
     raw = Tables(spark, root).user_writes
@@ -44,7 +50,7 @@ def ingest_user_writes(spark: SparkSession, root: str) -> DataFrame:
     bad = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"]).select(
         "seq", "ts", "uid", "kind", "reason", "day")
     append_once(spark, bad, _store(spark, root, "write_quarantine"), ["seq"], ["day"])
-    return append_once(spark, clean, _store(spark, root, "write_log"), ["seq"], ["day"])
+    return _append_writes(spark, root, clean, "delivered")
 
 
 def ingest_page_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -73,8 +79,9 @@ def signup_intake(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     verdicts = sc.admit_signups(t.signup_attempts, t.accounts)
-    append_once(spark, verdicts.select("seq", "ts", "client_id", "email", "verdict", "email_key"),
-                _store(spark, root, "signup_verdicts"), ["seq"])
+    day = utc_date(F.col("ts")).alias("day")
+    append_once(spark, verdicts.select("seq", "ts", "client_id", "email", "verdict", "email_key", day),
+                _store(spark, root, "signup_verdicts"), ["seq"], ["day"])
     ok = verdicts.filter(F.col("verdict") == "ok").withColumn("uid", _new_account_uid())
     taken = t.accounts.select(F.col("uid"), F.lit(True).alias("_clash"))
     ok = ok.join(taken, "uid", "left").withColumn(
@@ -82,12 +89,14 @@ def signup_intake(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("_clash"), F.concat(F.lit("b"), F.substring(
             F.sha2(F.concat_ws(":", F.lit("account-2"), F.col("seq")), 256), 1, 27))).otherwise(F.col("uid")),
     ).drop("_clash")
-    append_once(spark, ok.select("uid", "email", F.col("ts").alias("created_at")),
-                _store(spark, root, "accounts_added"), ["uid"])
+    append_once(spark, ok.select("uid", "email", F.col("ts").alias("created_at"), day),
+                _store(spark, root, "accounts_added"), ["uid"], ["day"])
     writes = ok.select(
         "seq", "ts", "uid", F.lit("signup").alias("kind"),
-        F.struct(F.col("first_name"), F.col("last_name")).cast(SIGNUP).alias("signup"))
-    append_once(spark, writes, _store(spark, root, "signup_writes"), ["seq"])
+        F.struct(F.col("first_name"), F.col("last_name")).cast(SIGNUP).alias("signup"),
+        F.lit(None).cast(BOOKING).alias("booking"), F.lit(None).cast(CARD).alias("card"),
+        F.lit(None).cast("bigint").alias("confirmation_number"))
+    _append_writes(spark, root, writes.select("seq", "ts", "uid", "kind", *flatten_write_payloads(writes), day), "signup")
     return ok.select("seq", "email", "first_name", "last_name", "uid")
 
 
@@ -102,9 +111,9 @@ def booking_intake(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     forms = t.booking_forms
     verdicts = sc.validate_passengers(forms)
-    append_once(spark, verdicts, _store(spark, root, "booking_form_verdicts"), ["seq"])
-    append_once(spark, verdicts.filter(~F.col("valid")).join(forms.select("seq", "ts", "booking"), "seq"),
-                _store(spark, root, "booking_form_quarantine"), ["seq"])
+    dated = verdicts.join(forms.select("seq", "ts", "booking", utc_date(F.col("ts")).alias("day")).dropDuplicates(["seq"]), "seq")
+    append_once(spark, dated.select(*verdicts.columns, "day"), _store(spark, root, "booking_form_verdicts"), ["seq"], ["day"])
+    append_once(spark, dated.filter(~F.col("valid")), _store(spark, root, "booking_form_quarantine"), ["seq"], ["day"])
     valid_forms = forms.join(verdicts.filter(F.col("valid")).select("seq"), "seq", "left_semi")
     state = st.flatten_state(st.merge_into_state(current_state_nested(spark, root),
                                                  booking_form_writes(valid_forms))).select(*STATE_COLUMNS)
@@ -135,7 +144,7 @@ def payment_intake(spark: SparkSession, root: str) -> DataFrame:
     """Screen every card attempt and store accepted cards in a new state version."""
     screened = sc.screen_payments(Tables(spark, root).payment_attempts)
     out = screened.select(*sc.SCREEN_COLUMNS)
-    append_once(spark, out, _store(spark, root, "payment_verdicts"), ["seq"])
+    append_once(spark, out.withColumn("day", utc_date(F.col("ts"))), _store(spark, root, "payment_verdicts"), ["seq"], ["day"])
     t = Tables(spark, root)
     token = f"payments:{input_fingerprint(t.payment_attempts)}:writes:{input_fingerprint(t.user_writes)}"
     _commit_state(spark, root, "payment_intake_state", upsert_cards(spark, root), token)
@@ -168,19 +177,19 @@ def assign_confirmations(spark: SparkSession, root: str) -> DataFrame:
         "uid", "confirm_seq", "confirmation_number", F.col("_known").isNull().alias("created"))
 
 
-def contact_rows(messages: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Messages of senders with an account, with the account email and a stable key."""
+def contact_rows(messages: DataFrame, accounts: DataFrame, *also: Column) -> DataFrame:
+    """Messages of senders with an account, with the account email, a stable key and the columns ``also``."""
     m = messages.filter(F.col("uid").isNotNull())
     return m.join(accounts.select("uid", "email"), "uid").select(
         "seq", "uid", "email", "message",
-        F.sha2(F.concat_ws(":", F.col("uid"), F.col("seq").cast("string")), 256).alias("contact_key"))
+        F.sha2(F.concat_ws(":", F.col("uid"), F.col("seq").cast("string")), 256).alias("contact_key"), *also)
 
 
 def append_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Append contact messages with the sender's account email to the contact table."""
     t = Tables(spark, root)
-    rows = contact_rows(t.contact_messages.dropDuplicates(["seq"]), t.accounts)
-    return append_once(spark, rows, _store(spark, root, "contacts"), ["seq"])
+    rows = contact_rows(t.contact_messages.dropDuplicates(["seq"]), t.accounts, utc_date(F.col("ts")).alias("day"))
+    return append_once(spark, rows, _store(spark, root, "contacts"), ["seq"], ["day"]).drop("day")
 
 
 def profile_rows(verdicts: DataFrame) -> DataFrame:

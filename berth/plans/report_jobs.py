@@ -135,7 +135,7 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     joins are one-to-one on the account key.
     """
     t = Tables(spark, root)
-    state = current_state(spark, root).select(
+    state = current_state(spark, root, fields=[]).select(
         "uid",
         F.col("booking_seq").isNotNull().alias("_b"), F.col("card_seq").isNotNull().alias("_c"),
         F.col("confirmation_number").isNotNull().alias("_n"))

@@ -38,14 +38,15 @@ def user_state_store(spark: SparkSession, root: str) -> SnapshotStore:
     return SnapshotStore(spark, job_folder(spark, "user_state", data_slug(root)))
 
 
-def current_state(spark: SparkSession, root: str, require_any: bool = True) -> DataFrame:
+def current_state(spark: SparkSession, root: str, require_any: bool = True, fields: list[str] | None = None) -> DataFrame:
     """Flat current state folded from the whole write log (lazy, nothing written).
 
     ``require_any=False`` keeps uids whose writes are all invalid, with every
     group NULL; jobs that keep only rows with a booking use it so the fold
-    reads the booking columns alone.
+    reads the booking columns alone.  ``fields`` names the payload fields a
+    job needs; the others are NULL then.
     """
-    return st.replay_flat(Tables(spark, root).user_writes, require_any)
+    return st.replay_flat(Tables(spark, root).user_writes, require_any, fields)
 
 
 def current_state_nested(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +63,7 @@ def replay_user_state(spark: SparkSession, root: str) -> DataFrame:
 
 def cart_view(spark: SparkSession, root: str) -> DataFrame:
     """Every user's cart now: destination, room, price and dates of the current booking."""
-    return views.cart_view(current_state(spark, root, require_any=False))
+    return views.cart_view(current_state(spark, root, require_any=False, fields=st.SELECTION))
 
 
 # Raised when the state fold gives other documents for the same writes, so that stored versions are not reused.
@@ -111,9 +112,9 @@ def user_state_changes(spark: SparkSession, root: str, start: datetime = CHANGES
     """Users whose document changed between two instants, and which groups changed."""
     writes = Tables(spark, root).user_writes
     seqs = ["signup_seq", "booking_seq", "card_seq", "confirm_seq"]
-    a = st.replay(writes.filter(F.col("ts") < utc_instant(start))).select(
+    a = st.replay(writes.filter(F.col("ts") < utc_instant(start)), fields=[]).select(
         "uid", *[F.col(c).alias(f"a_{c}") for c in seqs], F.lit(True).alias("in_a"))
-    b = st.replay(writes.filter(F.col("ts") < utc_instant(end))).select("uid", *seqs)
+    b = st.replay(writes.filter(F.col("ts") < utc_instant(end)), fields=[]).select("uid", *seqs)
     j = b.join(a, "uid", "left")
     names = {"signup_seq": "signup", "booking_seq": "booking", "card_seq": "card", "confirm_seq": "confirm"}
     groups = F.array_compact(F.array(*[
@@ -165,17 +166,17 @@ def lookup_users(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.col("key").isNotNull() & (F.col("key") != ""))
         .distinct()
     )
-    return views.lookup_users(keys, current_state(spark, root))
+    return views.lookup_users(keys, current_state(spark, root, fields=["signup.first_name"]))
 
 
 def audit_confirmations(spark: SparkSession, root: str) -> DataFrame:
     """Confirmation numbers that are shared, lack a booking or card, or predate the booking."""
-    return views.audit_confirmations(current_state(spark, root))
+    return views.audit_confirmations(current_state(spark, root, fields=[]))
 
 
 def abandoned_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Current bookings never paid, or never confirmed after they were made."""
-    return views.abandoned_bookings(current_state(spark, root))
+    return views.abandoned_bookings(current_state(spark, root, fields=st.SELECTION))
 
 
 def passenger_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +187,7 @@ def passenger_manifest(spark: SparkSession, root: str) -> DataFrame:
 def orphan_user_keys(spark: SparkSession, root: str) -> DataFrame:
     """State rows whose uid matches no account exactly, with their valid write counts and kinds."""
     t = Tables(spark, root)
-    state = current_state(spark, root).select("uid", F.col("booking_seq").isNotNull().alias("has_booking"))
+    state = current_state(spark, root, fields=[]).select("uid", F.col("booking_seq").isNotNull().alias("has_booking"))
     orphans = state.join(t.accounts.select("uid"), "uid", "left_anti")
     per_uid = (
         distinct_valid_writes(t.user_writes)

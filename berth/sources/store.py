@@ -51,7 +51,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of everything jobs write; a layout change
 # gets a new folder so no job reads what an older layout wrote.
-LAYOUT = "berth-3"
+LAYOUT = "berth-4"
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
