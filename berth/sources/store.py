@@ -2,7 +2,7 @@
 
 Jobs write under one shared root: the folder the session names in
 ``spark.checkpoint.dir`` (on a cluster, a shared file system), or else a
-folder inside the session's warehouse directory.
+folder inside the session's warehouse directory, which only a local session may use.
 
 A snapshot is a Parquet folder per version plus a manifest row per committed
 version.  A new version is always written to a fresh attempt folder and only
@@ -34,6 +34,8 @@ def store_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_berth"
     return root.rstrip("/")
