@@ -29,6 +29,8 @@ WRITE_COLUMNS = ["uid", "seq", "kind", "signup", "booking", "card", "confirmatio
 GROUP_PAYLOAD = {"signup": "signup", "booking": "booking", "card": "card", "confirm": "confirmation_number"}
 
 
+#: Marks that end a user key in a page address.
+KEY_ENDS = "&#% "
 PAYLOAD_TYPES = {"signup": SIGNUP, "booking": BOOKING, "card": CARD}
 #: What a booking was made for, without its travellers.
 SELECTION = [f"booking.{f}" for f in TOKEN_FIELDS]
@@ -78,6 +80,24 @@ def fold_writes(writes: DataFrame, require_any: bool = True, fields: Collection[
     return resolve_groups(folded)
 
 
+def damaged_keys(keys: DataFrame, accounts: DataFrame) -> DataFrame:
+    """(uid, account) for keys (uid) that are no account but start with one, followed by a mark that ends it.
+
+    The marks are those that cut a key off or run on behind it in a page
+    address.  Of several accounts the longest is meant.
+    """
+    unknown = keys.join(accounts.select("uid"), "uid", "left_anti")
+    ends = F.filter(F.sequence(F.lit(2), F.greatest(F.length("uid"), F.lit(2))), lambda i: F.col("uid").substr(i, F.lit(1)).isin(*KEY_ENDS))
+    starts = unknown.select(F.col("uid").alias("damaged"), F.explode(F.transform(ends, lambda i: F.col("uid").substr(F.lit(1), i - 1))).alias("uid"))
+    return starts.join(accounts.select("uid"), "uid", "left_semi").groupBy(F.col("damaged").alias("uid")).agg(F.max_by("uid", F.length("uid")).alias("account"))
+
+
+def rekey(folded: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per-group maxima (see ``group_maxima``) with each uid in ``keys`` (uid, account) merged into its account."""
+    owner = F.coalesce("account", "uid")
+    return folded.join(keys, "uid", "left").groupBy(owner.alias("uid")).agg(*[F.max(k).alias(k) for k in GROUP_PAYLOAD])
+
+
 def resolve_groups(folded: DataFrame) -> DataFrame:
     """Nested state from per-group maxima: groups older than the latest signup are cleared."""
     reset = F.col("signup.seq")

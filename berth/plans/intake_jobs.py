@@ -16,6 +16,7 @@ from berth.functions import url_page, url_query, url_well_formed
 from berth.operators import journeys as jr
 from berth.operators import screening as sc
 from berth.operators import state as st
+from berth.operators.sequence import carry_first, chunking_for
 from berth.plans.state_jobs import (
     booking_form_writes, current_state, current_state_nested, data_slug, input_fingerprint,
 )
@@ -209,37 +210,54 @@ def insert_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profile_rows(sc.admit_signups(t.signup_attempts, t.accounts))
 
 
-def set_destinations(profiles: DataFrame, accounts: DataFrame, picks: DataFrame) -> DataFrame:
-    """Profiles with the latest destination picked after each was made.
+def profile_picks(profiles: DataFrame, accounts: DataFrame, picks: DataFrame) -> DataFrame:
+    """``picks`` with the ``profile_seq`` of the profile each was made for; only picks after the profile was made count.
 
     A profile belongs to the account with its address, letter case aside;
     ``picks`` (uid, seq, destination) are what signed-in accounts chose.
-    Profiles without a later pick keep their destination, and no pick makes a
-    new profile.
     """
-    owners = accounts.select("uid", F.lower("email").alias("address")).dropDuplicates(["address"])
-    chosen = (
-        profiles.select(F.col("seq").alias("made"), F.lower("email").alias("address"))
+    owners = accounts.select("uid", F.lower("email").alias("address"))
+    return (
+        profiles.select(F.col("seq").alias("profile_seq"), F.lower("email").alias("address"))
         .join(owners, "address")
         .join(picks, "uid")
-        .filter(F.col("seq") > F.col("made"))
-        .groupBy(F.col("made").alias("seq"))
-        .agg(F.max_by("destination", "seq").alias("picked"))
+        .filter(F.col("seq") > F.col("profile_seq"))
+        .drop("address", "uid")
     )
+
+
+def set_destinations(profiles: DataFrame, accounts: DataFrame, picks: DataFrame) -> DataFrame:
+    """Profiles with the latest destination picked after each was made.
+
+    Profiles without a later pick keep their destination, and no pick makes a
+    new profile.
+    """
+    chosen = profile_picks(profiles, accounts, picks).groupBy(F.col("profile_seq").alias("seq")).agg(F.max_by("destination", "seq").alias("picked"))
     return profiles.join(chosen, "seq", "left").withColumn("destination", F.coalesce("picked", "destination")).select(*profiles.columns)
 
 
-def update_profile_destination(spark: SparkSession, root: str) -> DataFrame:
-    """Set each existing profile's destination to the latest one its account picked since.
+def destination_picks(tables: Tables) -> DataFrame:
+    """(uid, seq, ts, destination) of each destination that a signed-in account picked.
 
-    A pick is a load of the dates page, whose query is the destination, by a
-    browser that is signed in to the account.
+    A pick is a load of the dates page, whose query is the destination.
     """
+    loads = tables.page_requests.dropDuplicates(["seq"]).filter(url_page(F.col("url")) == "dates.html")
+    users = jr.gate_requests(loads, tables.auth_events.dropDuplicates(["seq"])).filter("uid IS NOT NULL").select("seq", "uid")
+    return loads.select("seq", "ts", url_query(F.col("url")).alias("destination")).filter("destination <> ''").join(users, "seq")
+
+
+def update_profile_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Set each existing profile's destination to the latest one its account picked since."""
+    t = Tables(spark, root)
+    return set_destinations(insert_profiles(spark, root), t.accounts, destination_picks(t))
+
+
+def profile_destination_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every destination a profile was given, and the pick that replaced it."""
     t = Tables(spark, root)
-    loads = t.page_requests.dropDuplicates(["seq"]).filter(url_page(F.col("url")) == "dates.html")
-    users = jr.gate_requests(loads, t.auth_events.dropDuplicates(["seq"])).filter("uid IS NOT NULL").select("seq", "uid")
-    picks = loads.select("seq", url_query(F.col("url")).alias("destination")).filter("destination IS NOT NULL").join(users, "seq")
-    return set_destinations(insert_profiles(spark, root), t.accounts, picks)
+    picks = profile_picks(insert_profiles(spark, root), t.accounts, destination_picks(t)).withColumn("_pick", F.col("seq"))
+    dated = carry_first(picks, ["profile_seq"], ["seq"], "_pick", "valid_until_seq", chunking_for(t.page_requests, "seq"))
+    return dated.select("seq", "profile_seq", "ts", "destination", "valid_until_seq")
 
 
 def load_user_tree(spark: SparkSession, folder: str) -> DataFrame:

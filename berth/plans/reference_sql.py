@@ -40,6 +40,12 @@ STATE_SLICES = {
         "SELECT * FROM user_writes WHERE ts < TIMESTAMPTZ '2026-07-01 00:00:00+00' "
         "OR (ts >= TIMESTAMPTZ '2026-07-01 00:00:00+00' AND kind = 'signup')"
     ),
+    "STATE_OF_REPAIRED_WRITES": (
+        "SELECT w.* REPLACE (coalesce(k.account, w.uid) AS uid) FROM user_writes w LEFT JOIN ("
+        "SELECT u.uid AS damaged, arg_max(a.uid, length(a.uid)) AS account FROM (SELECT DISTINCT uid FROM user_writes) u "
+        "JOIN accounts a ON a.uid <> '' AND starts_with(u.uid, a.uid) AND substr(u.uid, length(a.uid) + 1, 1) IN ('&', '#', '%', ' ') "
+        "WHERE NOT EXISTS (SELECT 1 FROM accounts x WHERE x.uid = u.uid) GROUP BY u.uid) k ON k.damaged = w.uid"
+    ),
 }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from berth.operators import state as st
 from berth.operators import views
 from berth.schemas import CARD, SIGNUP, STATE_COLUMNS, state_flat_schema
-from berth.sources import SnapshotStore, Tables, job_folder
+from berth.sources import SnapshotStore, Tables, job_folder, new_run_folder
 from berth.sources.writes import distinct_valid_writes, valid_writes
 from berth.functions import url_page, url_query
 from berth.functions.time import utc_instant
@@ -101,6 +101,24 @@ def input_fingerprint(df: DataFrame) -> str:
     return f"{FOLD_VERSION}:{row['n']}:{row['hi']}:{row['h']}"
 
 
+def repair_user_keys(spark: SparkSession, root: str) -> DataFrame:
+    """User state with writes under damaged keys given back to the account they were meant for.
+
+    The state is stored as a new snapshot version and the damaged keys are
+    listed under ``damaged_keys``; the write log stays as it is.  Writes are
+    folded per key first, so that only one row per key changes hands.
+    """
+    t = Tables(spark, root)
+    valid = valid_writes(t.user_writes)
+    folder = new_run_folder(spark, "damaged_keys", data_slug(root))
+    st.damaged_keys(valid.select("uid").distinct(), t.accounts).write.parquet(folder)
+    folded = valid.groupBy("uid").agg(*st.group_maxima())
+    repaired = st.flatten_state(st.resolve_groups(st.rekey(folded, spark.read.parquet(folder)))).select(*STATE_COLUMNS)
+    store = SnapshotStore(spark, job_folder(spark, "repaired_user_state", data_slug(root)))
+    _, path = store.commit(repaired, folder, sort_by=["uid"])
+    return store.read(path, state_flat_schema()).select(*STATE_COLUMNS)
+
+
 def user_state_as_of(spark: SparkSession, root: str, instant: datetime = AS_OF_INSTANT) -> DataFrame:
     """Every user's document as it stood at ``instant`` (writes with ts at or before it)."""
     writes = Tables(spark, root).user_writes
