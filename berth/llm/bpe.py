@@ -216,14 +216,15 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", o
         codec = BytePairCodec(table.value)
         for texts in batches:
             size = texts.str.len().fillna(0).cumsum() // SLICE
-            ids = [packed for _, some in texts.groupby(size) for packed in codec.encode([value or "" for value in some])]
-            yield pd.DataFrame(
-                {
-                    "ids": ids,
-                    "n_tokens": [len(packed) // 4 for packed in ids],
-                    "ids_sha256": [hashlib.sha256(packed).hexdigest() for packed in ids],
-                    "decoded_sha256": [hashlib.sha256(codec.decode(packed)).hexdigest() for packed in ids],
-                }
-            )
+            for _, some in texts.groupby(size):
+                ids = codec.encode([value or "" for value in some])
+                yield pd.DataFrame(
+                    {
+                        "ids": ids,
+                        "n_tokens": [len(packed) // 4 for packed in ids],
+                        "ids_sha256": [hashlib.sha256(packed).hexdigest() for packed in ids],
+                        "decoded_sha256": [hashlib.sha256(codec.decode(packed)).hexdigest() for packed in ids],
+                    }
+                )
 
     return docs.withColumn(out, encode(F.col(text)))
