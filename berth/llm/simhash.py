@@ -132,8 +132,12 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
 
 
 def component_ids(marked: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """(fingerprint, component_id) for the rows (doc_id, fingerprint) of all documents."""
+    """(fingerprint, component_id, group) for the rows (doc_id, fingerprint) of all documents.
+
+    ``group`` is the component's smallest fingerprint: never null, and no two components share it.
+    """
     points = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     labels = connected_components(near_links(points.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
     grouped = points.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    return grouped.join(grouped.groupBy("label").agg(F.min("first").alias("component_id")), "label").select("fingerprint", "component_id")
+    components = grouped.groupBy("label").agg(F.min("first").alias("component_id"), F.min("fingerprint").alias("group"))
+    return grouped.join(components, "label").select("fingerprint", "component_id", "group")

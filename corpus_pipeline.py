@@ -27,9 +27,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ensure_checkpoint_dir(spark)
     marked = simhash.fingerprints(docs.select("doc_id", "text")).select("doc_id", "fingerprint", F.xxhash64("text").alias("hash")).checkpoint()
     groups = marked.join(simhash.component_ids(marked), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.groupBy("doc_id").agg(F.min("hash").alias("hash")).select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
+    kept = groups.groupBy(F.col("group").alias("_group"), F.col("doc_id").alias("_id")).agg(F.min("hash").alias("_hash"))
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return docs.join(kept, same).dropDuplicates(["_id"]).select(*docs.columns)
+    return docs.join(kept, same).dropDuplicates(["_group"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from berth.llm import bpe, chat_format, chunk_dedup, jobs, mixing, page_text, simhash, toxicity, url_templates, vector_dedup, vector_search
 
 WORDS = ["the", "sea", "berth", "idle", "wave", "port", "café", "sail", "ship", "deck", "rope", "tide", "mast", "crew"]
@@ -71,6 +72,16 @@ def test_simhash_groups_equal_all_pairs(spark, odd_rows, random):
     assert {row["doc_id"]: row["component_id"] for row in got if row["doc_id"] is not None} == want
 
 
+def test_one_document_of_every_group_stays(spark, random):
+    texts = [prose(random, 200) for _ in range(6)]
+    # Three groups without ids, two that share their smallest id, and one with ids of its own.
+    ids = [(None, None), (None, None), (None, None), (1, 5), (1, 6), (7, None)]
+    rows = [(doc_id, text) for pair, text in zip(ids, texts) for doc_id in (*pair, pair[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((row["text"], row["doc_id"]) for row in got) == sorted((text, pair[0]) for pair, text in zip(ids, texts))
+
+
 def test_tiles_lose_no_group(spark, random):
     values = np.unique(np.int64(1) << random.integers(0, 40, 3000) | np.int64(1) << random.integers(0, 40, 3000) | random.integers(0, 9, 3000) << 50)
     points = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
