@@ -43,10 +43,17 @@ def tokenize_documents(spark: SparkSession, folder: str, tokenizer_dir: str | No
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row; the rank file is in ``tokenizer_dir`` or $TOKENIZER_DIR."""
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row."""
+    return token_ids(docs, tokenizer_dir).drop("ids")
+
+
+def token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, ids, n_tokens, ids_sha256, decoded_sha256) for every row; the rank file is in ``tokenizer_dir`` or $TOKENIZER_DIR.
+
+    ``ids`` holds little-endian unsigned 32-bit integers.
+    """
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = bpe.encode_texts(docs.select("doc_id", "text"), ranks)
-    return encoded.select("doc_id", "encoded.n_tokens", "encoded.ids_sha256", "encoded.decoded_sha256")
+    return bpe.encode_texts(docs.select("doc_id", "text"), ranks).select("doc_id", "encoded.*")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number of tokens and digests of every document in the mix."""
-    return jobs.tokenize(docs)
+    """Token ids of every document in the mix, with their number and digests."""
+    return jobs.token_ids(docs)
 
 
 STAGES = [

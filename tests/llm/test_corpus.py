@@ -53,6 +53,12 @@ def test_every_row_is_encoded(spark, odd_rows):
     assert sorted(row["decoded_sha256"] for row in got) == want
 
 
+def test_pipeline_ends_in_token_ids(spark, odd_rows, codec):
+    got = corpus_pipeline.encode(spark, spark.createDataFrame(odd_rows, TEXTS), "").collect()
+    assert sorted(codec.decode(row["ids"]) for row in got) == sorted((row[1] or "").encode() for row in odd_rows)
+    assert all(len(row["ids"]) == 4 * row["n_tokens"] for row in got)
+
+
 def groups_by_hand(ids, linked):
     component = dict(zip(ids, ids))
     for _ in ids:
