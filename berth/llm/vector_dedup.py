@@ -6,8 +6,9 @@ neighbours of neighbours replace worse ones until little changes.  A vector
 whose whole list lies above the threshold may have more such neighbours than
 the list holds, so its list grows to the cell.  An audit compares a sample of
 vectors with all others; while links are missing, more trees and rounds
-follow, and in the end every vector is compared.  The links above the
-threshold give the groups, in which links are then counted exactly.
+follow, and in the end every vector is compared.  Vectors of one label in
+different cells are all compared, a pair of cells at a time.  The links above
+the threshold give the groups, in which links are then counted exactly.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from berth.operators.graph import connected_components
 from berth.sources.store import ensure_checkpoint_dir
 
 THRESHOLD = 0.93
-#: Vectors per cell, about; labels with more are cut by TABLES sets of random planes.
-CELL, TABLES = 16_384, 12
+#: Vectors per cell, about; labels with more have several cells.
+CELL = 16_384
 #: Neighbours per vector, vectors in a tree's leaf, trees, and rounds at most.
 NEIGHBOURS, LEAF, TREES, ROUNDS = 16, 48, 6, 8
 #: Vectors audited per cell, the share of their links that must be there, and attempts before all are compared.
@@ -168,34 +169,46 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, vec_id: st
     )
 
 
-def _linked(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    ids = cell["point"].to_numpy()
-    links = np.array(cell_links(matrix(cell["vector"]), threshold), dtype=np.int64).reshape(-1, 2)
-    return pd.DataFrame({"src": ids[links[:, 0]], "dst": ids[links[:, 1]]})
+def cross_links(vectors: np.ndarray, others: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links (row of ``vectors``, row of ``others``) that join the same groups as all such links, from comparing every pair."""
+    unit, other = (side / np.linalg.norm(side, axis=1)[:, None] for side in (vectors, others))
+    n, links = len(unit), []
+    label = np.arange(n + len(other))
+    for i in range(0, n, 256):
+        near = unit[i : i + 256] @ other.T >= threshold
+        for row in np.flatnonzero(near.any(1)).tolist():
+            found = np.flatnonzero(near[row])
+            apart = found[label[n + found] != label[i + row]]
+            if len(apart):
+                roots, first = np.unique(label[n + apart], return_index=True)
+                links.extend((i + row, int(j)) for j in apart[first])
+                label[np.isin(label, roots)] = label[i + row]
+    return links
+
+
+def _linked(cells: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links within a cell, or between two cells."""
+    ids, second = cells["point"].to_numpy(), (cells["cell"] != cells["low"]).to_numpy()
+    vectors = matrix(cells["vector"])
+    if cells["low"].iloc[0] == cells["high"].iloc[0]:
+        left, right, links = ids, ids, cell_links(vectors, threshold)
+    else:
+        left, right, links = ids[~second], ids[second], cross_links(vectors[~second], vectors[second], threshold)
+    ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pd.DataFrame({"src": left[ends[:, 0]], "dst": right[ends[:, 1]]})
 
 
 def _cells(points: DataFrame):
-    """Points grouped into cells of one label and vector length.
+    """Points grouped into cells of one label and vector length, and into pairs of such cells.
 
-    A label too large for one cell is cut several times, each time by other
-    random planes, so that near vectors meet in at least one of the cuts.  A
-    cell that stays too large, as its vectors are all alike, is dealt out at
-    random in every cut.
+    A label too large for one cell is dealt out by a hash.  Each of its cells
+    also meets every other one, each pair in a group of its own, so no two
+    vectors of a label stay uncompared.
     """
-    sizes = points.groupBy("label", "dims").count().withColumn("planes", F.greatest(F.lit(0), F.ceil(F.log2(F.col("count") / CELL))).cast("int"))
-
-    @F.pandas_udf("array<long>")
-    def codes(vectors: pd.Series, planes: pd.Series) -> pd.Series:
-        out = []
-        for vector, n in zip(vectors, planes):
-            normals = np.random.default_rng([len(vector), n]).standard_normal((TABLES, n, len(vector))) if n else None
-            out.append([0] if not n else [int((t << n) + ((normals[t] @ vector > 0) << np.arange(n)).sum()) for t in range(TABLES)])
-        return pd.Series(out)
-
-    placed = points.join(sizes.select("label", "dims", "planes"), ["label", "dims"]).withColumn("cell", F.explode(codes("vector", "planes")))
-    full = placed.groupBy("label", "dims", "cell").count().withColumn("parts", F.ceil(F.col("count") / (2 * CELL))).drop("count")
-    part = F.pmod(F.xxhash64("point", "cell"), F.col("parts"))
-    return placed.join(full, ["label", "dims", "cell"]).withColumn("part", part).groupBy("label", "dims", "cell", "part")
+    sizes = points.groupBy("label", "dims").agg(F.ceil(F.count("*") / CELL).alias("cells"))
+    placed = points.join(sizes, ["label", "dims"]).withColumn("cell", F.pmod(F.xxhash64("point"), F.col("cells")))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)))
+    return met.withColumn("low", F.least("cell", "other")).withColumn("high", F.greatest("cell", "other")).groupBy("label", "dims", "low", "high")
 
 
 def _count_links(grouped: DataFrame, threshold: float) -> DataFrame:

@@ -170,6 +170,18 @@ def test_vector_groups_equal_all_pairs(vectors):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903, 904, 905, 920))
 
 
+def test_pairs_in_a_label_of_many_cells_are_found(spark, random, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL", 16)
+    points = 5 + random.standard_normal((200, 64))
+    points = np.concatenate([points, points + 0.05 * random.standard_normal((200, 64))])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    got = {row["vec_id"]: (row["n_links"], row["component_id"]) for row in vector_dedup.near_duplicates(table, 0.995).collect()}
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.995) & ~np.eye(400, dtype=bool)
+    want = groups_by_hand(list(range(400)), list(zip(*(side.tolist() for side in np.nonzero(near)))))
+    assert got == {i: (near[i].sum(), want[i]) for i in range(400)}
+
+
 def test_toxic_documents_of_the_held_out_fold(spark, random):
     # Invented words stand for abuse.
     abuse = ["grobnik", "fleeshard", "wurmling"]
