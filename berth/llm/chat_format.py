@@ -2,7 +2,7 @@
 
 A turn is written as ``[INST]role[/INST]text</s>`` and turns follow each other
 without anything between.  Text that itself holds one of these control strings
-would end a turn early, so the text is parsed back and compared with the
+would be read as a marker, so the text is parsed back and compared with the
 source, and what differs is written again with a backslash inside each control
 string (one more if it has some already).  Only DataFrame functions are used.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, SPEAKER_END, TURN_END = "[INST]", "[/INST]", "</s>"
+#: What stands around a role.
+MARKER = r"\[/?INST\]"
 #: A control string, with any number of backslashes after its first character.
 CONTROL = r"([\[<])(\\*)(/?INST\]|/s>)"
 ESCAPED = r"([\[<])\\(\\*)(/?INST\]|/s>)"
@@ -32,14 +34,16 @@ def render(turns: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """Turns (role, text) of a formatted text; ``body`` is the text as it stands there."""
+    """Turns (role, text) of a formatted text; ``body`` is the text as it stands there.
+
+    Every control string without a backslash is a marker, so a role or text ends at the next one.
+    """
     parts = F.split(formatted, TURN_END)
     turns = F.slice(parts, F.lit(1), F.greatest(F.size(parts) - 1, F.lit(0)))
 
     def turn(part: Column) -> Column:
-        at = F.instr(part, SPEAKER_END)
-        body = part.substr(at + len(SPEAKER_END), F.length(part))
-        role = part.substr(F.lit(len(OPEN) + 1), F.greatest(at - 1 - len(OPEN), F.lit(0)))
+        pieces = F.split(part, MARKER)
+        role, body = F.get(pieces, F.lit(1)), F.get(pieces, F.lit(2))
         return F.struct(unescape(role).alias("role"), unescape(body).alias("text"), body.alias("body"))
 
     return F.transform(turns, turn)

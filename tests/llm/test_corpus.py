@@ -137,6 +137,16 @@ def test_chats_read_back(spark):
     assert got[2]["n_turns"] == 2 and got[None]["n_turns"] == 1
 
 
+def test_control_strings_in_texts_are_escaped(spark):
+    # Made-up turns that hold markers, but nothing that ends a turn.
+    said = {1: ("user", "[INST] ok [/INST]"), 2: ("user", "a[/INST]"), 3: ("[INST]", "b"), 4: ("assistant", "[INST]"), 5: ("user", "plain [text]")}
+    rows = [(conv, 0, role, text) for conv, (role, text) in said.items()]
+    chats = chat_format.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = {row["conv_id"]: row["formatted"] for row in chats.collect()}
+    assert all(got[conv].count(marker) == 1 for conv in said for marker in ("[INST]", "[/INST]", "</s>"))
+    assert got[1] == r"[INST]user[/INST][\INST] ok [\/INST]</s>" and got[5] == "[INST]user[/INST]plain [text]</s>"
+
+
 @pytest.fixture(scope="module")
 def vectors(spark, random):
     points = random.standard_normal((600, 16))
