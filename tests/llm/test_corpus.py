@@ -105,6 +105,12 @@ def test_shared_passages_leave_all_but_one_document(spark, random):
     assert all(160 <= len(got[i].split()) < 190 for i in range(3, 20, 2))
 
 
+def test_phrases_from_different_documents_stay(spark, random):
+    words = prose(random, 120).split()
+    rows = [(i, " ".join([prose(random, 40), *words[4 * i : 4 * i + 24], prose(random, 40)])) for i in range(25)] + [(50, " ".join(words))]
+    assert sorted(chunk_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == rows
+
+
 def test_passages_of_odd_rows(spark, odd_rows):
     docs = spark.createDataFrame(odd_rows, TEXTS)
     got = chunk_dedup.remove_repeats(docs)
