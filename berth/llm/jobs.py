@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berth.llm import bpe, chunk_dedup, mixing, page_text, simhash, toxicity, url_templates, vector_dedup, vector_search
+from berth.llm import bpe, chunk_dedup, filter_audit, lexical_search, mixing, page_text, simhash, suffix_dedup, toxicity, url_templates, vector_dedup, vector_search
 
 #: Sites that are always or never read, by host and start of the path.
 URL_RULES = {
@@ -107,3 +107,31 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes."""
     return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "passes")
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes in every order of the filters, per source."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return cut_documents(_table(spark, folder, "documents"))
+
+
+def cut_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans) for every row."""
+    texts = suffix_dedup.without_repeats(docs).select(
+        "text_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+    return docs.select("doc_id", suffix_dedup.text_id(F.col("text")).alias("text_id")).join(texts, "text_id").drop("text_id")
