@@ -24,6 +24,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 #: Bytes that a repeated string has.
 LENGTH = 200
@@ -32,6 +33,7 @@ WINDOW = 32
 WINDOWS = LENGTH - WINDOW + 1
 #: Positions hashed at once, and suffixes in a piece at most.
 SLICE, PIECE = 1 << 16, 1024
+PLACE_BITS = np.uint64(17)
 #: Bytes of text sorted at once.
 BLOCK = 1 << 22
 #: Different pieces of one bucket that are sorted in one task; the suffixes of larger buckets are compared one by one.
@@ -41,40 +43,45 @@ PERIOD = 31
 COVER = np.array([0, 1, 3, 8, 12, 18])
 #: Steps from positions with residues a and b to a pair of sampled ones.
 STEPS = np.array([[min(d for d in range(PERIOD) if {(a + d) % PERIOD, (b + d) % PERIOD} <= set(COVER.tolist())) for b in range(PERIOD)] for a in range(PERIOD)])
-RUNS = "array<struct<bucket:long,at:int,n:int,times:int>>"
-PIECES = "array<struct<bucket:long,at:int,bytes:binary>>"
+RUNS = "bucket array<long>, at array<int>, n array<int>, places array<int>"
+MARKS = "array<binary>"
+SENT = "array<binary>"
 CUT = "n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def smallest_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows, and the smallest hash in each string of ``LENGTH`` bytes."""
+def smallest_hashes(data: np.ndarray) -> np.ndarray:
+    """The smallest window hash in each string of ``LENGTH`` bytes; its last bits are the window's first place."""
     hashes, width = (data.astype(np.uint64) + np.uint64(1)) * MIX, 1
     while width < WINDOW:
         hashes = (hashes[:-width] ^ (hashes[:-width] >> np.uint64(29))) * MIX + hashes[width:]
         width *= 2
     hashes ^= hashes >> np.uint64(32)
-    least, width = hashes, 1
+    least, width = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * width <= WINDOWS:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     rest = WINDOWS - width
-    return hashes, np.minimum(least[: len(least) - rest], least[rest:])
+    return np.minimum(least[: len(least) - rest], least[rest:])
 
 
-def runs(text: bytes) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Runs of suffixes with the same smallest hash: that hash, the first suffix, how many, and how often (1 or 2) the hash occurs."""
-    bucket, at, n, times = [], [], [], []
-    data = np.frombuffer(text, np.uint8)
+def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of suffixes in one bucket: the bucket, the first suffix, how many, and whether the smallest hash has 1 place or more (2).
+
+    Buckets are hashes without the bits that hold a position while the
+    smallest hash is sought, so equal strings in one run show as two places.
+    """
+    data, parts = np.frombuffer(text, np.uint8), []
     for first in range(0, len(data) - LENGTH + 1, SLICE):
-        hashes, least = smallest_hashes(data[first : first + SLICE + LENGTH - 1])
-        cuts = np.unique(np.r_[np.flatnonzero(least[1:] != least[:-1]) + 1, np.arange(0, len(least), PIECE)])
+        least = smallest_hashes(data[first : first + SLICE + LENGTH - 1])
+        bucket = least >> PLACE_BITS
+        new = bucket[1:] != bucket[:-1]
+        moved = np.r_[0, np.cumsum((least[1:] != least[:-1]) & ~new)]
+        new[PIECE - 1 :: PIECE] = True
+        cuts = np.r_[0, np.flatnonzero(new) + 1]
         ends = np.r_[cuts[1:], len(least)]
-        bucket += least[cuts].view(np.int64).tolist()
-        at += (cuts + first).tolist()
-        n += (ends - cuts).tolist()
-        times += [min(2, np.count_nonzero(hashes[a : b + WINDOWS - 1] == value)) for a, b, value in zip(cuts.tolist(), ends.tolist(), least[cuts])]
-    return bucket, at, n, times
+        parts.append((bucket[cuts].view(np.int64), cuts + first, ends - cuts, 1 + (moved[ends - 1] > moved[cuts])))
+    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.int64),) * 4
 
 
 def cover_ranks(words: np.ndarray, size: int) -> np.ndarray:
@@ -187,14 +194,19 @@ def unpack(texts: pd.Series) -> Iterator[bytes]:
     return map(zstandard.ZstdDecompressor().decompress, texts)
 
 
-def runs_of(texts: pd.Series) -> pd.Series:
-    """``runs`` of each compressed text, as rows."""
-    return pd.Series([list(zip(*runs(text))) for text in unpack(texts)], dtype=object)
+def runs_of(texts: pd.Series) -> pd.DataFrame:
+    """``runs`` of each compressed text."""
+    return pd.DataFrame([runs(text) for text in unpack(texts)], columns=["bucket", "at", "n", "places"])
 
 
 def pieces_of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-    """Bucket, place and bytes of the wanted runs of each compressed text."""
-    return pd.Series([[(run["bucket"], run["at"], text[run["at"] : run["at"] + run["n"] + LENGTH - 1]) for run in some] for text, some in zip(unpack(texts), wanted)], dtype=object)
+    """The bytes of the wanted runs of each compressed text, up to the end of their last string."""
+    return pd.Series([[text[run["at"] : run["at"] + run["n"] + LENGTH - 1] for run in some] for text, some in zip(unpack(texts), wanted)], dtype=object)
+
+
+def digests_of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    """128-bit digests of the same bytes."""
+    return pieces_of(texts, wanted).map(lambda some: [xxh3_128_digest(piece) for piece in some])
 
 
 def cut(texts: pd.Series, copies: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -209,22 +221,21 @@ def cut(texts: pd.Series, copies: pd.Series, found: pd.Series) -> pd.DataFrame:
 
 
 def text_id(text: Column) -> Column:
-    """A 128-bit digest of a text's bytes; null counts as empty."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+    """A 128-bit digest of a text's bytes, never null; a null text counts as empty."""
+    return F.coalesce(F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary"))), F.lit(b""))
 
 
-def repeated_suffixes(pieces: DataFrame, max_pieces: int = MAX_PIECES) -> DataFrame:
-    """(piece, found): stretches of repeated suffixes in the pieces (bucket, piece, bytes), which differ from each other.
+def repeated_suffixes(pieces: DataFrame) -> DataFrame:
+    """(piece, found): stretches of repeated suffixes in the different pieces (bucket, piece, crowded, bytes).
 
-    A bucket with more than ``max_pieces`` pieces is too large for one task.
-    Its suffixes are compared by the digest of their first ``LENGTH`` bytes,
-    which Spark can spread over any number of tasks.
+    A crowded bucket is too large for one task.  Its suffixes are compared by
+    the digest of their first ``LENGTH`` bytes, which Spark can spread over
+    any number of tasks.
     """
-    sizes = pieces.groupBy("bucket").agg(F.count("*").alias("pieces"))
-    sized = pieces.join(sizes, "bucket")
-    usual = sized.filter(F.col("pieces") <= max_pieces).select("bucket", "piece", "bytes").repartition("bucket").sortWithinPartitions("bucket")
+    usual = pieces.filter("NOT crowded").select("bucket", "piece", "bytes").repartition("bucket").sortWithinPartitions("bucket")
     suffix = F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH))
-    each = sized.filter(F.col("pieces") > max_pieces).select("piece", "bytes", suffix.alias("at")).select("piece", "at", F.unhex(F.md5(F.substring("bytes", F.col("at") + 1, F.lit(LENGTH)))).alias("string"))
+    string = F.unhex(F.md5(F.substring("bytes", F.col("at") + 1, F.lit(LENGTH))))
+    each = pieces.filter("crowded").select("piece", "bytes", suffix.alias("at")).select("piece", "at", string.alias("string"))
     twice = each.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
     crowded = each.join(twice, "string").groupBy("piece").agg(F.flatten(F.collect_list(F.array("at", F.col("at") + 1))).alias("found"))
     return usual.mapInPandas(sort_blocks, "piece binary, found array<int>").unionByName(crowded)
@@ -238,17 +249,28 @@ def without_repeats(docs: DataFrame, text: str = "text", max_pieces: int = MAX_P
     the rest.  ``text_id`` is that of the function of this name.  Texts are
     UTF-8 bytes and a null text is empty; repeated rows repeat their strings.
     """
-    packed = docs.select(text_id(F.col(text)).alias("text_id"), F.pandas_udf(pack, "binary")(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("packed"))
-    texts = packed.groupBy("text_id").agg(F.first("packed").alias("packed"), F.count("*").alias("copies"))
-    placed = texts.select("text_id", F.explode(F.pandas_udf(runs_of, RUNS)("packed")).alias("run")).select("text_id", "run.*")
-    shared = placed.groupBy("bucket").agg(F.sum("times").alias("places")).filter("places > 1").select("bucket")
-    wanted = placed.join(shared, "bucket").groupBy("text_id").agg(F.collect_list(F.struct("bucket", "at", "n")).alias("wanted"))
-    sent = texts.join(wanted, "text_id").select("text_id", F.explode(F.pandas_udf(pieces_of, PIECES)("packed", "wanted")).alias("sent"))
-    pieces = sent.select("text_id", "sent.*").withColumn("piece", F.unhex(F.md5("bytes")))
-    different = pieces.groupBy("bucket", "piece", "bytes").agg(F.count("*").alias("n"))
-    everywhere = F.array(F.lit(0), (F.length("bytes") - LENGTH + 1).cast("int"))
-    found = repeated_suffixes(different.select("bucket", "piece", "bytes"), max_pieces).unionByName(different.filter("n > 1").select("piece", everywhere.alias("found")))
+    raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    texts = docs.select(text_id(F.col(text)).alias("text_id"), F.pandas_udf(pack, "binary")(raw).alias("packed")).groupBy("text_id").agg(F.first("packed").alias("packed"))
+    copies = docs.groupBy(text_id(F.col(text)).alias("text_id")).agg(F.count("*").alias("copies"))
+
+    found = texts.select("text_id", F.pandas_udf(runs_of, RUNS)("packed").alias("runs"))
+    placed = found.select("text_id", F.inline(F.arrays_zip("runs.bucket", "runs.at", "runs.n", "runs.places")))
+    shared = placed.groupBy("bucket").agg(F.sum("places").alias("places")).filter("places > 1").select("bucket")
+    run = F.struct("bucket", "at", "n")
+    wanted = texts.join(placed.join(shared, "bucket").groupBy("text_id").agg(F.collect_list(run).alias("wanted")), "text_id")
+
+    digests = F.pandas_udf(digests_of, MARKS)("packed", "wanted")
+    marks = wanted.select("text_id", F.inline(F.arrays_zip("wanted", digests.alias("piece")))).select("text_id", "wanted.*", "piece")
+    kinds = marks.groupBy("bucket", "piece").agg(F.count("*").alias("places"), F.min(F.struct("text_id", "at", "n")).alias("first"))
+    sized = kinds.join(kinds.groupBy("bucket").agg((F.count("*") > max_pieces).alias("crowded")), "bucket")
+    chosen = sized.groupBy("first.text_id").agg(F.collect_list(F.struct("bucket", "piece", "crowded", "first.at", "first.n")).alias("chosen"))
+    some = texts.join(chosen, "text_id").select(F.inline(F.arrays_zip("chosen", F.pandas_udf(pieces_of, SENT)("packed", "chosen").alias("bytes"))))
+    repeated = repeated_suffixes(some.select("chosen.bucket", "chosen.piece", "chosen.crowded", "bytes"))
+    everywhere = kinds.filter("places > 1").select("piece", F.array(F.lit(0), F.col("first.n")).alias("found"))
+
     pairs = F.transform(F.sequence(F.lit(0), F.size("found") - 2, F.lit(2)), lambda i: F.struct(
         (F.col("at") + F.get("found", i)).alias("start"), (F.col("at") + F.get("found", i + 1) + LENGTH - 1).alias("end")))
-    spans = pieces.select("text_id", "piece", "at").join(found, "piece").select("text_id", F.explode(pairs).alias("span"))
-    return texts.join(spans.groupBy("text_id").agg(F.collect_list("span").alias("found")), "text_id", "left").select("text_id", F.pandas_udf(cut, CUT)("packed", "copies", "found").alias("cut")).select("text_id", "cut.*")
+    spans = marks.select("text_id", "piece", "at").join(repeated.unionByName(everywhere), "piece").select("text_id", F.explode(pairs).alias("span"))
+    gone = spans.groupBy("text_id").agg(F.collect_list("span").alias("found"))
+    whole = texts.join(copies, "text_id").join(gone, "text_id", "left")
+    return whole.select("text_id", F.pandas_udf(cut, CUT)("packed", "copies", "found").alias("cut")).select("text_id", "cut.*")
