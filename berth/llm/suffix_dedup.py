@@ -35,7 +35,7 @@ WINDOWS = LENGTH - WINDOW + 1
 SLICE, PIECE = 1 << 16, 1024
 PLACE_BITS = np.uint64(17)
 #: Bytes of text sorted at once.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Different pieces of one bucket that are sorted in one task; the suffixes of larger buckets are compared one by one.
 MAX_PIECES = 1 << 14
 #: Every distance modulo PERIOD lies between two members of COVER.
@@ -84,70 +84,100 @@ def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.int64),) * 4
 
 
-def cover_ranks(words: np.ndarray, size: int) -> np.ndarray:
-    """Rank of every sampled position by at least ``LENGTH`` bytes from there; other positions keep 0.
+def in_order(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts whole numbers from 0 up, and the numbers in it.
 
-    ``words[i]`` is the number that the eight bytes from ``i`` on make.
+    Numbers are sorted together with their places where both fit into 63 bits,
+    as numpy sorts values several times faster than places.
     """
-    at = np.flatnonzero(np.isin(np.arange(size) % PERIOD, COVER))
-    ranks = np.zeros(size + 8 * PERIOD, np.int64)
-    keys, known = [words[at + 24], words[at + 16], words[at + 8], words[at]], 32
-    while True:
-        order = np.lexsort(keys)
-        changed = np.zeros(len(at), bool)
-        for key in keys:
-            changed[1:] |= key[order][1:] != key[order][:-1]
-        ranks[at[order]] = np.cumsum(changed) + 1
-        if known >= LENGTH:
-            return ranks
+    bits = len(key).bit_length()
+    if len(key) and int(key.max()) >> (63 - bits):
+        order = np.argsort(key)
+        return order, key[order]
+    both = np.sort((key << bits) | np.arange(len(key)))
+    return both & ((1 << bits) - 1), both >> bits
+
+
+def ranked(key: np.ndarray) -> np.ndarray:
+    """Dense ranks, from 1, of whole numbers from 0 up."""
+    order, ordered = in_order(key)
+    ranks = np.empty(len(key), np.int64)
+    ranks[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
+    return ranks
+
+
+def first_ranks(text: np.ndarray) -> np.ndarray:
+    """Rank of every position by the 40 bytes from there."""
+    ranks = np.zeros(len(text), np.int64)
+    for k in range(5):
+        ranks <<= 8
+        ranks[: len(text) - k] |= text[k:]
+    ranks = ranked(ranks)
+    for width in (5, 10, 20):
+        ranks = ranked((ranks << len(ranks).bit_length()) | np.r_[ranks[width:], np.zeros(width, np.int64)])
+    return ranks
+
+
+def cover_ranks(first: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Rank of the sampled positions among ``wanted`` by at least ``LENGTH`` bytes from there; others keep 0.
+
+    From the ranks by the first 40 bytes on, each round joins a position's
+    rank with that of a sampled position some periods further.
+    """
+    at = np.flatnonzero(wanted & np.isin(np.arange(len(wanted)) % PERIOD, COVER))
+    ranks, known = np.zeros(len(first), np.int64), 40
+    ranks[at] = first[at]
+    while known < LENGTH:
         step = known // PERIOD * PERIOD
-        keys, known = [ranks[at + step], ranks[at]], step + known
+        ranks[at] = ranked((ranks[at] << len(ranks).bit_length()) | ranks[np.minimum(at + step, len(ranks) - 1)])
+        known += step
+    return ranks
+
 
+def sort_suffixes(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` in the order of the suffixes that begin there, by ``LENGTH`` bytes at least, and ``first_ranks``.
 
-def sort_suffixes(words: np.ndarray, size: int, starts: np.ndarray) -> np.ndarray:
-    """``starts`` in the order of the suffixes that begin there, by ``LENGTH`` bytes at least."""
-    order = starts[np.lexsort([words[starts + 24], words[starts + 16], words[starts + 8], words[starts]])]
-    new = np.zeros(len(order), bool)
-    for k in (0, 8, 16, 24):
-        new[1:] |= words[order[1:] + k] != words[order[:-1] + k]
-    group = np.cumsum(new)
-    ranks = None
+    Suffixes with the same first bytes are split around one of them, by the
+    ranks at the sampled positions that it and each other suffix have in common.
+    """
+    first = first_ranks(text)
+    order, group = in_order(first[starts])
+    order = starts[order]
     open_at = np.flatnonzero(np.bincount(group)[group] > 1)
+    read = np.zeros(len(text) + 1, np.int64)
+    np.add.at(read, order[open_at], 1)
+    np.add.at(read, np.minimum(order[open_at] + LENGTH + PERIOD, len(text)), -1)
+    ranks = cover_ranks(first, np.cumsum(read)[:-1] > 0)
     while len(open_at):
-        ranks = cover_ranks(words, size) if ranks is None else ranks
         suffix, tied = order[open_at], group[open_at]
-        first = np.searchsorted(tied, tied)
-        members = np.searchsorted(tied, tied, "right") - first
-        pivot = suffix[first + members // 2]
+        new = np.flatnonzero(np.r_[True, tied[1:] != tied[:-1]])
+        sizes = np.diff(np.r_[new, len(tied)])
+        pivot = np.repeat(suffix[new + sizes // 2], sizes)
         step = STEPS[suffix % PERIOD, pivot % PERIOD]
         side = np.sign(ranks[suffix + step] - ranks[pivot + step])
-        place = np.lexsort([side, tied])
-        order[open_at], side, tied = suffix[place], side[place], tied[place]
-        split = np.r_[True, (side[1:] != side[:-1]) | (tied[1:] != tied[:-1])]
-        part = np.cumsum(split) - 1
-        group[open_at] = open_at[np.flatnonzero(split)][part]
-        left = (side != 0) & (np.bincount(part)[part] > 1)
-        open_at = open_at[left]
-    return order
+        key = np.repeat(np.arange(len(new)) * 4, sizes) + side + 1
+        place, key = in_order(key)
+        order[open_at] = suffix[place]
+        parts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        sizes = np.diff(np.r_[parts, len(key)])
+        group[open_at] = np.repeat(open_at[parts], sizes)
+        open_at = open_at[np.repeat((key[parts] % 4 != 1) & (sizes > 1), sizes)]
+    return order, first
 
 
 def repeated_in(pieces: list[bytes]) -> list[np.ndarray]:
     """For each piece, which of its suffixes share ``LENGTH`` bytes with another suffix of any piece."""
-    text = np.frombuffer(b"".join(pieces) + bytes(LENGTH + 8 * PERIOD), np.uint8)
-    size = len(text) - LENGTH - 8 * PERIOD
-    words = np.zeros(len(text) - 7, np.uint64)
-    for k in range(8):
-        words = (words << np.uint64(8)) | text[k : k + len(words)]
+    text = np.frombuffer(b"".join(pieces) + bytes(PERIOD), np.uint8)
     ends = np.cumsum([len(piece) for piece in pieces])
     counts = np.array([len(piece) - LENGTH + 1 for piece in pieces])
     begins = np.r_[0, ends[:-1]]
     firsts = np.r_[0, np.cumsum(counts)[:-1]]
     starts = np.repeat(begins - firsts, counts) + np.arange(counts.sum())
-    order = sort_suffixes(words, size, starts)
+    order, first = sort_suffixes(text, starts)
     same = np.arange(len(order) - 1)
-    for k in range(0, LENGTH, 8):
-        same = same[words[order[same] + k] == words[order[same + 1] + k]]
-    repeated = np.zeros(size, bool)
+    for k in range(0, LENGTH, 40):
+        same = same[first[order[same] + k] == first[order[same + 1] + k]]
+    repeated = np.zeros(len(text), bool)
     repeated[order[same]] = repeated[order[same + 1]] = True
     return [repeated[a : a + n] for a, n in zip(begins.tolist(), counts.tolist())]
 
