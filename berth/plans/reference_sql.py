@@ -16,6 +16,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 INCLUDES = {
+    "NAMED_TRAVELLERS": "_named_travellers",
     "REPLAY_USER_STATE": "replay_user_state",
     "VALID_WRITES": "_valid_writes",
     "PAGE_REQUESTS_PARSED": "_page_requests_parsed",

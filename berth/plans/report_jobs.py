@@ -12,6 +12,7 @@ from berth.functions.text import is_white_only, squeeze_ws, strip_ws
 from berth.operators.dimensions import broadcast_if_small
 from berth.operators import history as hist
 from berth.operators import views
+from berth.operators.travellers import named_travellers, normal_name
 from berth.operators.screening import screen_payments
 from berth.plans.state_jobs import current_state
 from berth.schemas import PASSENGER_FIELDS
@@ -75,10 +76,6 @@ def _traveller_rows(bookings: DataFrame) -> DataFrame:
                            F.explode(F.filter(slots, lambda s: s.isNotNull())).alias("p"))
 
 
-def _norm_name(c):
-    return F.lower(strip_ws(c))
-
-
 def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct travellers per destination over every booking write ever made.
 
@@ -89,8 +86,8 @@ def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
     b = _clean_writes(spark, root).filter(F.col("kind") == "booking")
     t = _traveller_rows(b).select(
         "destination",
-        _norm_name(F.col("p.first_name")).alias("first"),
-        _norm_name(F.col("p.last_name")).alias("last"),
+        normal_name(F.col("p.first_name")).alias("first"),
+        normal_name(F.col("p.last_name")).alias("last"),
         strip_ws(F.col("p.dob")).alias("dob"),
     )
     named = F.col("first").isNotNull() & (F.col("first") != "") & F.col("last").isNotNull() & (F.col("last") != "")
@@ -100,12 +97,7 @@ def approx_distinct_travellers(spark: SparkSession, root: str) -> DataFrame:
 
 def traveller_directory(spark: SparkSession, root: str) -> DataFrame:
     """Distinct travellers of current bookings by normalised name and birth date."""
-    m = views.passenger_manifest(current_state(spark, root)).select(
-        "uid", "destination",
-        _norm_name(F.col("first_name")).alias("first"),
-        _norm_name(F.col("last_name")).alias("last"),
-        strip_ws(F.col("dob")).alias("dob"),
-    ).filter(F.col("first").isNotNull() & (F.col("first") != "") & F.col("last").isNotNull() & (F.col("last") != ""))
+    m = named_travellers(views.passenger_manifest(current_state(spark, root)))
     return m.groupBy("first", "last", "dob").agg(
         F.count("*").alias("bookings"), F.countDistinct("uid").alias("users"),
         F.countDistinct("destination").alias("destinations"))

@@ -13,6 +13,7 @@ half-written version and a writer never overwrites the version it reads.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,23 @@ class SnapshotStore:
         already written for the same inputs and returns it instead of writing
         a second one.
         """
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        return self._publish(token, lambda path: out.write.parquet(path))
+
+    def commit_tables(self, tables: dict[str, DataFrame], token: str) -> tuple[int, str]:
+        """Write several tables as one version: each to a folder of its name inside the version's path.
+
+        Readers see the new version of all of them or, after a stop between
+        two writes, still the old version of all of them.
+        """
+
+        def write(path: str) -> None:
+            for name, df in tables.items():
+                df.write.parquet(f"{path}/{name}")
+
+        return self._publish(token, write)
+
+    def _publish(self, token: str, write: Callable[[str], None]) -> tuple[int, str]:
         entries = self._entries()
         done = self._find_in(entries, token)
         if done is not None:
@@ -127,8 +145,7 @@ class SnapshotStore:
         latest = self._latest_of(entries)
         version = 1 if latest is None else latest[0] + 1
         path = f"{self.folder}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.write.parquet(path)
+        write(path)
         row = [(version, path, token, datetime.now(timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").json(self.manifest_path)
         return version, path
