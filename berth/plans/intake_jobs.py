@@ -24,7 +24,8 @@ from berth.schemas import BOOKING, CARD, SIGNUP, STATE_COLUMNS, state_flat_schem
 from berth.sources import SnapshotStore, Tables, job_folder, new_run_folder
 from berth.sources.logs import append_once
 from berth.sources.tree import export_user_tree as export_tree
-from berth.sources.tree import LOADED_COLUMNS, read_user_tree, write_user_tree
+from berth.sources.export import read_export
+from berth.sources.tree import LOADED_COLUMNS, is_document, read_user_tree, rejected, typed_users, write_user_tree
 from berth.sources.writes import flatten_write_payloads, write_reject_reason
 
 # Seed of the confirmation number draw; the same seed, key and load always draw the same number.
@@ -273,3 +274,26 @@ def export_user_tree(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run_folder(spark, "user_tree", data_slug(root))
     write_user_tree(exported, folder)
     return exported
+
+
+def restore_database_export(spark: SparkSession, path: str) -> DataFrame:
+    """Load a one-line export of the whole database back into typed users and contacts.
+
+    Both tables and the children that are no documents, with their key and raw
+    text, are written to new folders of the store.  The result lists the rows
+    of both tables; columns of the other collection are NULL.
+    """
+    folder = new_run_folder(spark, "restored_export", data_slug(path))
+    read_export(spark, path).write.partitionBy("collection").parquet(f"{folder}/nodes")
+    nodes = spark.read.schema("key string, node variant, collection string").parquet(f"{folder}/nodes")
+    users, rejects = typed_users(nodes.filter("collection = 'Users'"))
+    others = nodes.filter("collection = 'contacts'")
+    texts = F.try_variant_get("node", "$", "struct<messgae:string,email:string>")
+    contacts = others.filter(is_document()).select("key", texts["messgae"].alias("message"), texts["email"].alias("email"))
+    users.write.parquet(f"{folder}/users")
+    contacts.write.parquet(f"{folder}/contacts")
+    rejects.unionByName(rejected(others)).write.parquet(f"{folder}/rejects")
+    restored = [spark.read.parquet(f"{folder}/{name}") for name in ("users", "contacts")]
+    people = restored[0].withColumnRenamed("uid", "key").withColumn("collection", F.lit("Users"))
+    both = people.unionByName(restored[1].withColumn("collection", F.lit("contacts")), allowMissingColumns=True)
+    return both.select("collection", "key", "message", "email", *[c for c in LOADED_COLUMNS if c != "uid"])

@@ -9,7 +9,10 @@ from berth.functions.time import utc_date
 
 from berth.operators import graph, propensity
 from berth.operators import journeys as jr
-from berth.sources import Tables
+from berth.operators.audiences import audience_overlaps as overlaps
+from berth.operators.audiences import daily_audiences
+from berth.plans.state_jobs import data_slug
+from berth.sources import Tables, new_run_folder
 
 
 def _once(df: DataFrame) -> DataFrame:
@@ -102,3 +105,13 @@ def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Each browser's modelled chance of reaching confirmation, from its first page loads."""
     t = Tables(spark, root)
     return propensity.conversion_propensity(_once(t.page_requests), _once(t.auth_events))
+
+
+def audience_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated browsers per month that loaded one page of the booking flow and another, or not the other.
+
+    The daily sketches are written to the store; the months are answered from them.
+    """
+    folder = new_run_folder(spark, "daily_audiences", data_slug(root))
+    daily_audiences(Tables(spark, root).page_requests).write.parquet(folder)
+    return overlaps(spark.read.parquet(folder), F.trunc("day", "month")).withColumnRenamed("period", "month")

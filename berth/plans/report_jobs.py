@@ -11,7 +11,7 @@ from berth.functions import parse_site_date
 from berth.functions.text import is_white_only, squeeze_ws, strip_ws
 from berth.operators.dimensions import broadcast_if_small
 from berth.operators import history as hist
-from berth.operators import views
+from berth.operators import linkage, views
 from berth.operators.travellers import named_travellers, normal_name
 from berth.operators.screening import screen_payments
 from berth.plans.state_jobs import current_state
@@ -208,3 +208,9 @@ def signup_to_first_booking(spark: SparkSession, root: str) -> DataFrame:
         F.min(days).cast("int").alias("min_days"),
         F.max(days).cast("int").alias("max_days"),
     )
+
+
+def duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of accounts whose names differ in one edit at most and whose mailboxes in two."""
+    state = current_state(spark, root, fields=["signup.first_name", "signup.last_name"])
+    return linkage.duplicate_accounts(linkage.account_people(Tables(spark, root).accounts, state))

@@ -66,6 +66,31 @@ def write_user_tree(exported: DataFrame, path: str) -> None:
     tree_lines(exported).write.text(path)
 
 
+def is_document() -> Column:
+    """True where the variant ``node`` is a JSON object."""
+    return F.coalesce(F.schema_of_variant("node").startswith("OBJECT"), F.lit(False))
+
+
+def rejected(nodes: DataFrame) -> DataFrame:
+    """(key, raw) of the children that are no documents."""
+    return nodes.filter(~is_document()).select("key", F.when(F.col("node").isNotNull(), F.to_json("node")).alias("raw"))
+
+
+def typed_users(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(users, rejects) from children (key, node) of the user collection."""
+    docs = nodes.filter(is_document()).select(
+        F.col("key").alias("uid"), F.try_variant_get("node", "$", SITE_DOCUMENT).alias("d"))
+    cols = [F.col("uid"), F.col("d.firstName").alias("first_name"), F.col("d.lastName").alias("last_name")]
+    for prefix, site_slot in (("p1", "passengerOne"), ("p2", "passengerTwo")):
+        cols += [F.col(f"d.{site_slot}.`{site}`").alias(f"booking_{prefix}_{ours}")
+                 for ours, site in zip(PASSENGER_FIELDS, SITE_PASSENGER)]
+    cols += [F.col(f"d.{site}").alias(f"booking_{ours}") for ours, site in zip(TOKEN_FIELDS, SITE_TOKENS)]
+    cols.append(F.col("d.email").alias("booking_email"))
+    cols += [F.col(f"d.cardInfo.{site}").alias(f"card_{ours}") for ours, site in zip(CARD_FIELDS, SITE_CARD)]
+    cols.append(F.col("d.confirmationNumber").alias("confirmation_number"))
+    return docs.select(*cols), rejected(nodes)
+
+
 def read_user_tree(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(users, rejects) from line-delimited tree shards.
 
@@ -77,19 +102,7 @@ def read_user_tree(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     """
     lines = spark.read.text(path).withColumn("children", F.from_json("value", "map<string,variant>"))
     nodes = lines.select(F.explode("children").alias("key", "node"))
-    is_doc = F.coalesce(F.schema_of_variant("node").startswith("OBJECT"), F.lit(False))
-    docs = nodes.filter(is_doc).select(
-        F.col("key").alias("uid"), F.try_variant_get("node", "$", SITE_DOCUMENT).alias("d"))
-    cols = [F.col("uid"), F.col("d.firstName").alias("first_name"), F.col("d.lastName").alias("last_name")]
-    for prefix, site_slot in (("p1", "passengerOne"), ("p2", "passengerTwo")):
-        cols += [F.col(f"d.{site_slot}.`{site}`").alias(f"booking_{prefix}_{ours}")
-                 for ours, site in zip(PASSENGER_FIELDS, SITE_PASSENGER)]
-    cols += [F.col(f"d.{site}").alias(f"booking_{ours}") for ours, site in zip(TOKEN_FIELDS, SITE_TOKENS)]
-    cols.append(F.col("d.email").alias("booking_email"))
-    cols += [F.col(f"d.cardInfo.{site}").alias(f"card_{ours}") for ours, site in zip(CARD_FIELDS, SITE_CARD)]
-    cols.append(F.col("d.confirmationNumber").alias("confirmation_number"))
-    users = docs.select(*cols)
-    rejects = nodes.filter(~is_doc).select("key", F.when(F.col("node").isNotNull(), F.to_json("node")).alias("raw"))
+    users, rejects = typed_users(nodes)
     malformed = lines.filter(F.col("children").isNull() & (F.trim("value") != "")).select(F.lit(None).cast("string").alias("key"), F.col("value").alias("raw"))
     return users, rejects.unionByName(malformed)
 
