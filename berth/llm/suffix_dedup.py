@@ -52,11 +52,11 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def smallest_hashes(data: np.ndarray) -> np.ndarray:
     """The smallest window hash in each string of ``LENGTH`` bytes; its last bits are the window's first place."""
-    hashes, width = (data.astype(np.uint64) + np.uint64(1)) * MIX, 1
+    hashes, width = data.astype(np.uint64) + np.uint64(1), 1
     while width < WINDOW:
-        hashes = (hashes[:-width] ^ (hashes[:-width] >> np.uint64(29))) * MIX + hashes[width:]
+        hashes = hashes[:-width] * (MIX + np.uint64(2 * width)) + hashes[width:]
         width *= 2
-    hashes ^= hashes >> np.uint64(32)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
     least, width = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * width <= WINDOWS:
         least = np.minimum(least[:-width], least[width:])
@@ -65,23 +65,36 @@ def smallest_hashes(data: np.ndarray) -> np.ndarray:
     return np.minimum(least[: len(least) - rest], least[rest:])
 
 
-def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of suffixes in one bucket: the bucket, the first suffix, how many, and whether the smallest hash has 1 place or more (2).
+def runs(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of each text's suffixes in one bucket: the bucket, the first suffix, how many, and whether the smallest hash has 1 place or more (2).
 
-    Buckets are hashes without the bits that hold a position while the
-    smallest hash is sought, so equal strings in one run show as two places.
+    The texts are hashed as one, and runs are cut where a text ends.  Buckets
+    are hashes without the bits that hold a position while the smallest hash
+    is sought, so equal strings in one run show as two places.
     """
-    data, parts = np.frombuffer(text, np.uint8), []
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    ends = np.cumsum([len(text) for text in texts])
+    begins = np.r_[0, ends[:-1]]
+    last = np.maximum(ends - LENGTH + 1, begins)
+    edges, parts = np.unique(np.r_[begins, last]), []
     for first in range(0, len(data) - LENGTH + 1, SLICE):
         least = smallest_hashes(data[first : first + SLICE + LENGTH - 1])
         bucket = least >> PLACE_BITS
-        new = bucket[1:] != bucket[:-1]
-        moved = np.r_[0, np.cumsum((least[1:] != least[:-1]) & ~new)]
-        new[PIECE - 1 :: PIECE] = True
-        cuts = np.r_[0, np.flatnonzero(new) + 1]
-        ends = np.r_[cuts[1:], len(least)]
-        parts.append((bucket[cuts].view(np.int64), cuts + first, ends - cuts, 1 + (moved[ends - 1] > moved[cuts])))
-    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.int64),) * 4
+        new = np.r_[True, bucket[1:] != bucket[:-1]]
+        moved = np.cumsum(np.r_[False, least[1:] != least[:-1]] & ~new)
+        new[::PIECE] = True
+        inside = edges[np.searchsorted(edges, first) : np.searchsorted(edges, first + len(least))] - first
+        new[inside] = True
+        at = np.flatnonzero(new)
+        until = np.r_[at[1:], len(least)]
+        parts.append(np.array([bucket[at].view(np.int64), at + first, until - at, 1 + (moved[until - 1] > moved[at])]))
+    found = np.concatenate(parts, axis=1) if parts else np.zeros((4, 0), np.int64)
+    text = np.searchsorted(begins, found[1], "right") - 1
+    valid = found[1] < last[text]
+    found, text = found[:, valid], text[valid]
+    found[1] -= begins[text]
+    cuts = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
+    return [tuple(found[:, i:j]) for i, j in zip(cuts, cuts[1:])]
 
 
 def in_order(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,16 +201,19 @@ def stretches(flags: np.ndarray) -> list[int]:
 
 
 def sort_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(piece, found) for pieces in bucket order: the stretches of repeated suffixes in each; a block ends where a bucket does."""
+    """(piece, found) for pieces in bucket order: the stretches of repeated suffixes in each; a block ends where a bucket does.
+
+    A piece that occurs as a ``whole`` elsewhere is one stretch.
+    """
 
     def solve(rows: list[tuple]) -> pd.DataFrame:
-        found = [stretches(flags) for flags in repeated_in([row[2] for row in rows])] if rows else []
-        kept = [(row[1], spans) for row, spans in zip(rows, found) if spans]
-        return pd.DataFrame({"piece": [row[0] for row in kept], "found": [row[1] for row in kept]})
+        flags = repeated_in([row[2] for row in rows]) if rows else []
+        found = [(row[1], stretches(flag | row[3])) for row, flag in zip(rows, flags)]
+        return pd.DataFrame([row for row in found if row[1]], columns=["piece", "found"], dtype=object)
 
     held, size = [], 0
     for batch in batches:
-        for row in zip(batch["bucket"], batch["piece"], batch["bytes"]):
+        for row in zip(batch["bucket"], batch["piece"], batch["bytes"], batch["whole"]):
             if size > BLOCK and row[0] != held[-1][0]:
                 yield solve(held)
                 held, size = [], 0
@@ -226,17 +242,18 @@ def unpack(texts: pd.Series) -> Iterator[bytes]:
 
 def runs_of(texts: pd.Series) -> pd.DataFrame:
     """``runs`` of each compressed text."""
-    return pd.DataFrame([runs(text) for text in unpack(texts)], columns=["bucket", "at", "n", "places"])
+    plain = list(unpack(texts))
+    return pd.DataFrame(runs(plain) if plain else [], columns=["bucket", "at", "n", "places"], dtype=object)
 
 
-def pieces_of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-    """The bytes of the wanted runs of each compressed text, up to the end of their last string."""
-    return pd.Series([[text[run["at"] : run["at"] + run["n"] + LENGTH - 1] for run in some] for text, some in zip(unpack(texts), wanted)], dtype=object)
+def pieces_of(texts: pd.Series, at: pd.Series, n: pd.Series) -> pd.Series:
+    """The bytes of ``n`` suffixes from ``at`` on in each compressed text, up to the end of their last string."""
+    return pd.Series([[text[a : a + m + LENGTH - 1] for a, m in zip(first.tolist(), some.tolist())] for text, first, some in zip(unpack(texts), at, n)], dtype=object)
 
 
-def digests_of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+def digests_of(texts: pd.Series, at: pd.Series, n: pd.Series) -> pd.Series:
     """128-bit digests of the same bytes."""
-    return pieces_of(texts, wanted).map(lambda some: [xxh3_128_digest(piece) for piece in some])
+    return pieces_of(texts, at, n).map(lambda some: [xxh3_128_digest(piece) for piece in some])
 
 
 def cut(texts: pd.Series, copies: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -256,19 +273,20 @@ def text_id(text: Column) -> Column:
 
 
 def repeated_suffixes(pieces: DataFrame) -> DataFrame:
-    """(piece, found): stretches of repeated suffixes in the different pieces (bucket, piece, crowded, bytes).
+    """(piece, found): stretches of repeated suffixes in the different pieces (bucket, piece, crowded, whole, bytes).
 
     A crowded bucket is too large for one task.  Its suffixes are compared by
     the digest of their first ``LENGTH`` bytes, which Spark can spread over
     any number of tasks.
     """
-    usual = pieces.filter("NOT crowded").select("bucket", "piece", "bytes").repartition("bucket").sortWithinPartitions("bucket")
+    usual = pieces.filter("NOT crowded").select("bucket", "piece", "whole", "bytes").repartition("bucket").sortWithinPartitions("bucket")
     suffix = F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH))
     string = F.unhex(F.md5(F.substring("bytes", F.col("at") + 1, F.lit(LENGTH))))
     each = pieces.filter("crowded").select("piece", "bytes", suffix.alias("at")).select("piece", "at", string.alias("string"))
     twice = each.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
+    everywhere = pieces.filter("crowded AND whole").select("piece", F.array(F.lit(0), F.length("bytes") - LENGTH + 1).alias("found"))
     crowded = each.join(twice, "string").groupBy("piece").agg(F.flatten(F.collect_list(F.array("at", F.col("at") + 1))).alias("found"))
-    return usual.mapInPandas(sort_blocks, "piece binary, found array<int>").unionByName(crowded)
+    return usual.mapInPandas(sort_blocks, "piece binary, found array<int>").unionByName(crowded).unionByName(everywhere)
 
 
 def without_repeats(docs: DataFrame, text: str = "text", max_pieces: int = MAX_PIECES) -> DataFrame:
@@ -289,18 +307,19 @@ def without_repeats(docs: DataFrame, text: str = "text", max_pieces: int = MAX_P
     run = F.struct("bucket", "at", "n")
     wanted = texts.join(placed.join(shared, "bucket").groupBy("text_id").agg(F.collect_list(run).alias("wanted")), "text_id")
 
-    digests = F.pandas_udf(digests_of, MARKS)("packed", "wanted")
+    digests = F.pandas_udf(digests_of, MARKS)("packed", "wanted.at", "wanted.n")
     marks = wanted.select("text_id", F.inline(F.arrays_zip("wanted", digests.alias("piece")))).select("text_id", "wanted.*", "piece")
     kinds = marks.groupBy("bucket", "piece").agg(F.count("*").alias("places"), F.min(F.struct("text_id", "at", "n")).alias("first"))
-    sized = kinds.join(kinds.groupBy("bucket").agg((F.count("*") > max_pieces).alias("crowded")), "bucket")
-    chosen = sized.groupBy("first.text_id").agg(F.collect_list(F.struct("bucket", "piece", "crowded", "first.at", "first.n")).alias("chosen"))
-    some = texts.join(chosen, "text_id").select(F.inline(F.arrays_zip("chosen", F.pandas_udf(pieces_of, SENT)("packed", "chosen").alias("bytes"))))
-    repeated = repeated_suffixes(some.select("chosen.bucket", "chosen.piece", "chosen.crowded", "bytes"))
-    everywhere = kinds.filter("places > 1").select("piece", F.array(F.lit(0), F.col("first.n")).alias("found"))
+    # The last two conditions always hold.  They make both uses of ``kinds`` read the same columns, so Spark computes it once.
+    crowded = (F.count("*") > max_pieces) & (F.sum("places") > 0) & F.max("first").isNotNull()
+    sized = kinds.join(kinds.groupBy("bucket").agg(crowded.alias("crowded")), "bucket")
+    chosen = sized.groupBy("first.text_id").agg(F.collect_list(F.struct("bucket", "piece", "crowded", (F.col("places") > 1).alias("whole"), "first.at", "first.n")).alias("chosen"))
+    some = texts.join(chosen, "text_id").select(F.inline(F.arrays_zip("chosen", F.pandas_udf(pieces_of, SENT)("packed", "chosen.at", "chosen.n").alias("bytes"))))
+    repeated = repeated_suffixes(some.select("chosen.bucket", "chosen.piece", "chosen.crowded", "chosen.whole", "bytes"))
 
     pairs = F.transform(F.sequence(F.lit(0), F.size("found") - 2, F.lit(2)), lambda i: F.struct(
         (F.col("at") + F.get("found", i)).alias("start"), (F.col("at") + F.get("found", i + 1) + LENGTH - 1).alias("end")))
-    spans = marks.select("text_id", "piece", "at").join(repeated.unionByName(everywhere), "piece").select("text_id", F.explode(pairs).alias("span"))
+    spans = marks.select("text_id", "piece", "at").join(repeated, "piece").select("text_id", F.explode(pairs).alias("span"))
     gone = spans.groupBy("text_id").agg(F.collect_list("span").alias("found"))
     whole = texts.join(copies, "text_id").join(gone, "text_id", "left")
     return whole.select("text_id", F.pandas_udf(cut, CUT)("packed", "copies", "found").alias("cut")).select("text_id", "cut.*")
