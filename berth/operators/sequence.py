@@ -51,7 +51,8 @@ def chunking_for(df: DataFrame, order: str, rows_per_chunk: int = DEFAULT_ROWS_P
 
 
 def _chunk_col(order: str, chunking: Chunking) -> Column:
-    return F.floor((F.col(order) - F.lit(chunking.origin)) / F.lit(float(chunking.width))).cast("bigint")
+    """Never NULL, so that no join adds a filter to one of the two uses of a shuffle."""
+    return F.coalesce(F.floor((F.col(order) - F.lit(chunking.origin)) / F.lit(float(chunking.width))).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 CHUNK = "_chunk"
@@ -66,6 +67,17 @@ def _finish(df: DataFrame, keep_chunk: bool, *temps: str) -> DataFrame:
     return df.drop(*temps) if keep_chunk else df.drop(CHUNK, *temps)
 
 
+def _whole_row(df: DataFrame, order: list[str], chained: bool) -> Column:
+    """The first row of a group with all its columns, to be tested for NULL in the group's summary.
+
+    The summary would otherwise read fewer columns than the rows it is joined
+    to, and Spark would scan and shuffle the table once for each of the two.
+    A scan whose rows go on to further scans does without: there the wider
+    summaries cost more than they save.
+    """
+    return F.lit(True).alias("_row") if chained else F.min(F.struct(*[F.col(c).alias(f"_c{i}") for i, c in enumerate([*order, *df.columns])])).alias("_row")
+
+
 def first_copy(df: DataFrame, keys: list[str], order: str, chunking: Chunking) -> DataFrame:
     """Keep one row per (key, order value): repeated deliveries of a row collapse.
 
@@ -93,8 +105,8 @@ def carry_last(df: DataFrame, keys: list[str], order: list[str], value: str, out
     d = d.withColumn("_in_chunk", F.last(value, ignorenulls=True).over(w))
     d = d.withColumn("_seen", F.last(value, ignorenulls=True).over(running))
     ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col("_seen").alias("v"))
-    per_chunk = d.groupBy(*keys, CHUNK).agg(F.max(ordered).alias("_m")).select(
-        *keys, CHUNK, F.when(F.col("_m.v").isNotNull(), F.col("_m")).alias("_last"))
+    per_chunk = d.groupBy(*keys, CHUNK).agg(F.max(ordered).alias("_m"), _whole_row(d, order, keep_chunk)).select(
+        *keys, CHUNK, F.when(F.col("_m.v").isNotNull() & F.col("_row").isNotNull(), F.col("_m")).alias("_last"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(*keys, CHUNK, F.last("_last", ignorenulls=True).over(wc).alias("_carry"))
     joined = d.join(carry, [*keys, CHUNK]).withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry.v")))
@@ -114,8 +126,8 @@ def carry_first(df: DataFrame, keys: list[str], order: list[str], value: str, ou
     d = d.withColumn("_in_chunk", F.first(value, ignorenulls=True).over(w))
     d = d.withColumn("_seen", F.first(value, ignorenulls=True).over(running))
     ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col("_seen").alias("v"))
-    per_chunk = d.groupBy(*keys, CHUNK).agg(F.min(ordered).alias("_m")).select(
-        *keys, CHUNK, F.when(F.col("_m.v").isNotNull(), F.col("_m")).alias("_first"))
+    per_chunk = d.groupBy(*keys, CHUNK).agg(F.min(ordered).alias("_m"), _whole_row(d, order, keep_chunk)).select(
+        *keys, CHUNK, F.when(F.col("_m.v").isNotNull() & F.col("_row").isNotNull(), F.col("_m")).alias("_first"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(1, Window.unboundedFollowing)
     carry = per_chunk.select(*keys, CHUNK, F.first("_first", ignorenulls=True).over(wc).alias("_carry"))
     joined = d.join(carry, [*keys, CHUNK]).withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry.v")))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from berth.operators.sequence import chunking_for
-from berth.plans import catalog_jobs, intake_jobs, state_jobs
+from berth.plans import catalog_jobs, intake_jobs, journey_jobs, state_jobs
 from berth.sources import job_folder
 from berth.sources.logs import append_once, partitions_of
 
@@ -28,6 +28,13 @@ def test_demand_folds_the_log_once(spark, sf0001):
     assert _plan(catalog_jobs.destination_demand(spark, sf0001)).count("user_writes.parquet") == 1
 
 
+def test_ordered_scans_read_their_log_once(spark, sf0001):
+    for job, log in ((journey_jobs.auth_sessions, "auth_events"), (journey_jobs.browse_sessions, "page_requests")):
+        df = job(spark, sf0001)
+        df.collect()
+        assert _plan(df).split("== Initial Plan ==")[0].count(f"{log}.parquet") == 1
+
+
 def test_append_reads_only_the_days_it_touches(spark, tmp_path):
     path = str(tmp_path / "log")
     kind = "seq long, day date"
