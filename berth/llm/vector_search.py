@@ -121,13 +121,23 @@ def _incoming(points: np.ndarray, graph: np.ndarray) -> np.ndarray:
     return back
 
 
+def points_of(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
+    """(vec_id, vector), one row per id with a usable vector.
+
+    Repeated rows count once, and of different vectors under one id the
+    smallest counts.  Rows without an id take no part.
+    """
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
+    return rows.filter(F.col("vec_id").isNotNull() & usable(F.col("vector"))).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def build_index(vectors: DataFrame, neighbours: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(shard, node, edges, vector, members) for every distinct usable vector.
 
     ``members`` holds the smallest ids of the rows with that vector, one more
     than ``neighbours``, which is all that any answer can need.
     """
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector")).filter(usable(F.col("vector")))
+    rows = points_of(vectors, vec_id, vector)
     first = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     members = rows.withColumn("_n", first).filter(F.col("_n") <= neighbours + 1).groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("members"))
     shards = max(1, math.ceil(rows.count() / SHARD))
@@ -150,7 +160,7 @@ def search(index: DataFrame, queries: DataFrame, neighbours: int = 20, vec_id: s
     id.  Queries without a usable vector have no rows, and vectors of another
     length than the query's are no candidates.
     """
-    asked = queries.select(F.col(vec_id).alias("query_id"), F.col(vector).alias("query")).filter(usable(F.col("query")))
+    asked = points_of(queries, vec_id, vector).toDF("query_id", "query")
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     shards = index.select(F.col("shard").alias("at_shard"), F.size("vector").alias("at_dims")).distinct()
     each = asked.join(broadcast_if_small(shards), F.size("query") == F.col("at_dims")).withColumn("at_block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
@@ -183,6 +193,7 @@ def nearest(vectors: DataFrame, every: int = 20, neighbours: int = 20) -> DataFr
     """The ``neighbours`` nearest rows of each row whose vec_id is divisible by ``every``, among all rows.
 
     An empty table, or one without usable vectors, gives an empty result.
+    Repeated rows are one query and one neighbour; see ``points_of``.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     index = build_index(vectors, neighbours).checkpoint()
