@@ -63,7 +63,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Main text of every page."""
+    """Main text of every page; null and empty pages have an empty text, repeated rows stay."""
     pages = _table(spark, folder, "pages")
     texts = page_text.extract(pages.select("page_id", "url", "html"), page_text.learn(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
