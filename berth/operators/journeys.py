@@ -7,12 +7,12 @@ across tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from berth.functions import url_page, url_query
 from berth.functions.time import utc_hour
-from berth.operators.sequence import Chunking, carry_first, carry_last, chunking_for
+from berth.operators.sequence import CHUNK, Chunking, carry_first, carry_last, chunking_for, with_chunks
 
 # Pages that send signed-out browsers to the login page.
 GATED_PAGES = [
@@ -116,27 +116,51 @@ def funnel_reach(requests: DataFrame, pages: list[str] | None = None) -> list[Da
     return reached
 
 
-def booking_funnel(requests: DataFrame, pages: list[str] | None = None) -> DataFrame:
-    """Browsers reaching each step of the flow in order; one row per step, zeros included."""
+def funnel_depths(requests: DataFrame, pages: list[str] | None = None, chunking: Chunking | None = None) -> DataFrame:
+    """(client_id, depth, destination): how far each browser got, and the query of the request that took it to step 2.
+
+    The log is read once.  A browser's requests are gathered a chunk of seq at
+    a time and reduced to where they lead a browser that enters the chunk at
+    each depth; these short lists are then followed in the order of chunks.
+    Copies of a request change nothing.
+    """
     steps = pages or FUNNEL_PAGES
-    counts = None
-    for i, reach in enumerate(funnel_reach(requests, steps), start=1):
-        c = reach.agg(F.count("*").alias("clients")).select(
-            F.lit(i).alias("step"), F.lit(steps[i - 1]).alias("page"), "clients")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    step = F.array_position(F.array(*map(F.lit, steps)), url_page(F.col("url"))).cast("int")
+    moves = requests.select("client_id", "seq", "url", step.alias("step")).filter("step > 0")
+    moves = moves.withColumn("query", F.when(F.col("step") == 2, url_query(F.col("url"))))
+
+    def at(depth: Column, destination: Column) -> Column:
+        return F.struct(depth.alias("depth"), destination.alias("destination"))
+
+    def follow(state: Column, move: Column) -> Column:
+        return F.when(move["step"] == state["depth"] + 1, at(move["step"], F.coalesce(move["query"], state["destination"]))).otherwise(state)
+
+    def cross(state: Column, chunk: Column) -> Column:
+        end = F.get(chunk["ends"], state["depth"])
+        return F.when(state["depth"] < len(steps), at(end["depth"], F.coalesce(end["destination"], state["destination"]))).otherwise(state)
+
+    nowhere = F.lit(None).cast("string")
+    chunks = with_chunks(moves, "seq", chunking or chunking_for(requests, "seq")).groupBy("client_id", CHUNK).agg(
+        F.sort_array(F.collect_list(F.struct("seq", "step", "query"))).alias("moves"))
+    ends = F.transform(F.array(*map(F.lit, range(len(steps)))), lambda depth: F.aggregate("moves", at(depth, nowhere), follow))
+    walks = chunks.select("client_id", F.struct(CHUNK, ends.alias("ends")).alias("chunk")).groupBy("client_id").agg(
+        F.sort_array(F.collect_list("chunk")).alias("chunks"))
+    return walks.select("client_id", F.aggregate("chunks", at(F.lit(0), nowhere), cross).alias("end")).select("client_id", "end.*")
+
+
+def booking_funnel(requests: DataFrame, pages: list[str] | None = None, chunking: Chunking | None = None) -> DataFrame:
+    """Browsers reaching each step of the flow in order; one row per step, zeros included."""
+    steps = list(enumerate(pages or FUNNEL_PAGES, start=1))
+    counts = funnel_depths(requests, pages, chunking).agg(*[F.count(F.when(F.col("depth") >= i, 1)).alias(f"_{i}") for i, _ in steps])
+    rows = [F.struct(F.lit(i).alias("step"), F.lit(page).alias("page"), F.col(f"_{i}").alias("clients")) for i, page in steps]
+    return counts.select(F.inline(F.array(*rows)))
 
 
-def funnel_by_destination(requests: DataFrame, pages: list[str] | None = None) -> DataFrame:
+def funnel_by_destination(requests: DataFrame, pages: list[str] | None = None, chunking: Chunking | None = None) -> DataFrame:
     """The funnel from step 2 on, split by the query of the request that reached step 2."""
-    reach = funnel_reach(requests, pages)
-    dest = reach[1].select("client_id", F.col("query").alias("destination"))
-    per_step = None
-    for i in range(1, len(reach)):
-        part = reach[i].select("client_id", F.lit(i + 1).alias("step"))
-        per_step = part if per_step is None else per_step.unionByName(part)
+    reached = funnel_depths(requests, pages, chunking).filter("depth >= 2")
     return (
-        per_step.join(dest, "client_id")
+        reached.select("destination", F.explode(F.sequence(F.lit(2), F.col("depth"))).alias("step"))
         .groupBy("destination", "step")
         .agg(F.count("*").alias("clients"))
     )

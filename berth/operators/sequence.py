@@ -58,7 +58,7 @@ def _chunk_col(order: str, chunking: Chunking) -> Column:
 CHUNK = "_chunk"
 
 
-def _chunked(df: DataFrame, order: str, chunking: Chunking) -> DataFrame:
+def with_chunks(df: DataFrame, order: str, chunking: Chunking) -> DataFrame:
     """``df`` with its chunk column; kept when already there so chained scans share one shuffle."""
     return df if CHUNK in df.columns else df.withColumn(CHUNK, _chunk_col(order, chunking))
 
@@ -84,7 +84,7 @@ def first_copy(df: DataFrame, keys: list[str], order: str, chunking: Chunking) -
     It runs on the chunk partitioning the scans use, so it adds no shuffle
     of its own; the chunk column is kept for the scans that follow.
     """
-    d = _chunked(df, order, chunking).repartition(*keys, CHUNK)
+    d = with_chunks(df, order, chunking).repartition(*keys, CHUNK)
     w = Window.partitionBy(*keys, CHUNK, order).orderBy(order)
     return d.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
@@ -98,7 +98,7 @@ def carry_last(df: DataFrame, keys: list[str], order: list[str], value: str, out
     values).  The chunk summary is aggregated from the windowed rows (the
     running value at the chunk's last row), so both read the same shuffle.
     """
-    d = _chunked(df, order[0], chunking)
+    d = with_chunks(df, order[0], chunking)
     base = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     w = base.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     running = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -119,7 +119,7 @@ def carry_first(df: DataFrame, keys: list[str], order: list[str], value: str, ou
 
     With ``inclusive=True`` the row itself counts (a backward fill).
     """
-    d = _chunked(df, order[0], chunking)
+    d = with_chunks(df, order[0], chunking)
     base = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     w = base.rowsBetween(Window.currentRow if inclusive else 1, Window.unboundedFollowing)
     running = base.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -137,7 +137,7 @@ def carry_first(df: DataFrame, keys: list[str], order: list[str], value: str, ou
 def rank_within(df: DataFrame, keys: list[str], order: list[str], out: str, chunking: Chunking,
                 keep_chunk: bool = False) -> DataFrame:
     """1-based position of each row among its key's rows in ``order``."""
-    d = _chunked(df, order[0], chunking)
+    d = with_chunks(df, order[0], chunking)
     d = d.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(*order)))
     counts = d.groupBy(*keys, CHUNK).agg(F.max("_pos").alias("_n"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)

@@ -188,10 +188,14 @@ def contact_rows(messages: DataFrame, accounts: DataFrame, *also: Column) -> Dat
 
 
 def append_contacts(spark: SparkSession, root: str) -> DataFrame:
-    """Append contact messages with the sender's account email to the contact table."""
+    """Append contact messages with the sender's account email to the contact table.
+
+    The table has a folder per month: messages are few and short, and a folder
+    per day would cost more time than writing them.
+    """
     t = Tables(spark, root)
-    rows = contact_rows(t.contact_messages.dropDuplicates(["seq"]), t.accounts, utc_date(F.col("ts")).alias("day"))
-    return append_once(spark, rows, _store(spark, root, "contacts"), ["seq"], ["day"]).drop("day")
+    rows = contact_rows(t.contact_messages.dropDuplicates(["seq"]), t.accounts, F.trunc(utc_date(F.col("ts")), "month").alias("month"))
+    return append_once(spark, rows, _store(spark, root, "monthly_contacts"), ["seq"], ["month"]).drop("month")
 
 
 def profile_rows(verdicts: DataFrame) -> DataFrame:

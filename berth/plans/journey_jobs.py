@@ -35,8 +35,8 @@ def auth_sessions(spark: SparkSession, root: str) -> DataFrame:
 def booking_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Browsers reaching each booking step in order.
 
-    The funnel is built from per-browser minima of seq, which copies of a
-    row do not change, so the log is used without de-duplication.
+    Copies of a request do not take a browser further, so the log is used
+    without de-duplication.
     """
     return jr.booking_funnel(Tables(spark, root).page_requests)
 

@@ -70,23 +70,44 @@ def cart_view(spark: SparkSession, root: str) -> DataFrame:
 FOLD_VERSION = 2
 
 
+LOG_FILES = "path string, size long, changed timestamp"
+
+
+def log_files(log: DataFrame) -> set[tuple]:
+    """(path, size, time of change) of the files that hold a table's rows; reads none of its columns."""
+    file = F.col("_metadata")
+    files = log.select(file["file_path"].alias("path"), file["file_size"].alias("size"), file["file_modification_time"].alias("changed"))
+    return {tuple(row) for row in files.distinct().collect()}
+
+
 def refresh_user_state(spark: SparkSession, root: str) -> DataFrame:
     """Bring the snapshot of writes before the cutoff up to date with the writes after it.
 
     Reads the previous snapshot version and only the newer log rows, folds
-    them together and writes a new version.  Versions are named by their
-    inputs (the base version and a fingerprint of the new rows), so a re-run
-    or a restart after a stop returns the version already written.
+    them together and writes a new version.  The snapshot keeps the list of
+    log files it was made from: rows of files that came later are new
+    whatever their time, and it is made again only if one of its own files
+    has changed or gone.  Versions are named by the base version and the log's
+    files, so a re-run or a restart after a stop returns the version already
+    written.
     """
     writes = Tables(spark, root).user_writes
-    cutoff = utc_instant(REFRESH_CUTOFF)
-    older, newer = writes.filter(F.col("ts") < cutoff), writes.filter(~(F.col("ts") < cutoff))
+    older = F.col("ts") < utc_instant(REFRESH_CUTOFF)
     store = SnapshotStore(spark, job_folder(spark, "user_state_refresh", data_slug(root)))
-    base_version, base_path = store.commit(
-        st.replay_flat(older), f"base:{input_fingerprint(older)}", sort_by=["uid"])
-    base = st.nest_state(store.read(base_path, state_flat_schema()))
-    refreshed = st.flatten_state(st.merge_into_state(base, valid_writes(newer))).select(*STATE_COLUMNS)
-    _, path = store.commit(refreshed, f"refresh:{base_version}:{input_fingerprint(newer)}", sort_by=["uid"])
+    files = log_files(writes)
+    name = hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+    kind = f"base:{FOLD_VERSION}:{REFRESH_CUTOFF.isoformat()}:"
+    base = store.latest(kind)
+    folded = {tuple(row) for row in store.read(f"{base[1]}/files", LOG_FILES).collect()} if base else set()
+    if base is None or folded - files:
+        tables = {"state": st.replay_flat(writes.filter(older)).sortWithinPartitions("uid"), "files": spark.createDataFrame(sorted(files), LOG_FILES)}
+        base, folded = store.commit_tables(tables, kind + name), files
+    late = F.col("_metadata.file_path").isin([path for path, _, _ in files - folded])
+    since = ~older | F.col("ts").isNull()
+    newer = writes.filter(since | late if files - folded else since)
+    state = st.nest_state(store.read(f"{base[1]}/state", state_flat_schema()))
+    refreshed = st.flatten_state(st.merge_into_state(state, valid_writes(newer))).select(*STATE_COLUMNS)
+    _, path = store.commit(refreshed, f"refresh:{base[0]}:{name}", sort_by=["uid"])
     return store.read(path, state_flat_schema()).select(*STATE_COLUMNS)
 
 

@@ -95,9 +95,9 @@ class SnapshotStore:
         rows = sorted((r for r in entries if r["token"] == token), key=lambda r: r["version"])
         return (int(rows[0]["version"]), rows[0]["path"]) if rows else None
 
-    def latest(self) -> tuple[int, str, str] | None:
-        """(version, path, token) of the newest committed version, or None."""
-        return self._latest_of(self._entries())
+    def latest(self, token_start: str = "") -> tuple[int, str, str] | None:
+        """(version, path, token) of the newest committed version whose token starts so, or None."""
+        return self._latest_of([row for row in self._entries() if row["token"].startswith(token_start)])
 
     def find(self, token: str) -> tuple[int, str] | None:
         """The committed version written for ``token``, if any (makes writes restartable)."""

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from berth.functions import url_page, url_query
 from berth.operators import journeys as jr
+from berth.operators.sequence import chunking_for
 from berth.plans import journey_jobs
 from berth.sources import Tables
 from pyspark.sql import functions as F
@@ -54,8 +55,9 @@ def test_funnel_by_destination_matches_sequential_walk(spark, sf001):
                     dest = r["q"]
         for step in range(2, depth + 1):
             counts[(dest, step)] += 1
-    got = {(r["destination"], r["step"]): r["clients"] for r in journey_jobs.funnel_by_destination(spark, sf001).collect()}
-    assert got == dict(counts)
+    short = jr.funnel_by_destination(req, chunking=chunking_for(req, "seq", 500))
+    for df in (journey_jobs.funnel_by_destination(spark, sf001), short):
+        assert {(r["destination"], r["step"]): r["clients"] for r in df.collect()} == dict(counts)
 
 
 def test_approximate_counts_stay_within_three_percent(spark, sf001):
