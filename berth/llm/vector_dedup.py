@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berth.llm.vectors import matrix, usable
@@ -137,31 +137,37 @@ def cell_links(vectors: np.ndarray, threshold: float, seed: int = 3) -> list[tup
     return links
 
 
+def digest(*columns: str) -> Column:
+    """128 bits in hex, from two hashes with different starts."""
+    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(start), *columns)), 16, "0") for start in (1, 2)])
+
+
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row.
 
     Rows link when their labels are equal and their cosine reaches the
     threshold.  Rows without a label or a usable vector have no links and are
     their own component; repeated rows link with each other like any equal
-    vectors.  ``kept`` marks the smallest id of each component.
+    vectors.  ``kept`` marks the smallest id of each component.  Ids need not
+    be unique or set: vectors are told apart by a digest, every row stays one
+    row, and a component without any id has none.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     takes_part = usable(F.col("vector")) & F.col("label").isNotNull()
-    points = (
-        rows.filter(takes_part).groupBy("label", "vector").agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")).withColumn("dims", F.size("vector")).checkpoint()
-    )
-    linked = connected_components(_cells(points).applyInPandas(lambda cell: _linked(cell, threshold), "src long, dst long")).select(
+    distinct = rows.filter(takes_part).groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    points = distinct.withColumn("point", digest("label", "vector")).withColumn("dims", F.size("vector")).checkpoint()
+    linked = connected_components(_cells(points).applyInPandas(lambda cell: _linked(cell, threshold), "src string, dst string")).select(
         F.col("node").alias("point"), F.col("label").alias("root")
     )
     grouped = points.join(linked, "point").checkpoint()
     counts = _count_links(grouped, threshold)
-    smallest = grouped.groupBy("root").agg(F.min("point").alias("component"))
+    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component"))
     result = (
         points.join(counts, "point", "left")
         .join(grouped.select("point", "root").join(smallest, "root"), "point", "left")
-        .select("label", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "point").alias("component_id"))
+        .select("label", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("component")).alias("component_id"))
     )
     alone = rows.filter(~takes_part).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return rows.filter(takes_part).join(result, ["label", "vector"]).select("vec_id", "n_links", "component_id").unionByName(alone).withColumn(
@@ -195,7 +201,7 @@ def _linked(cells: pd.DataFrame, threshold: float) -> pd.DataFrame:
     else:
         left, right, links = ids[~second], ids[second], cross_links(vectors[~second], vectors[second], threshold)
     ends = np.array(links, dtype=np.int64).reshape(-1, 2)
-    return pd.DataFrame({"src": left[ends[:, 0]], "dst": right[ends[:, 1]]})
+    return pd.DataFrame({"src": left[ends[:, 0]], "dst": right[ends[:, 1]]}, dtype=object)
 
 
 def _cells(points: DataFrame):
@@ -219,7 +225,7 @@ def _count_links(grouped: DataFrame, threshold: float) -> DataFrame:
     """
     sizes = grouped.groupBy("root").count().withColumn("tiles", F.ceil(F.col("count") / TILE))
     bins = max(1, math.ceil(grouped.count() / TILE))
-    bin_ = F.when(F.col("tiles") > 1, F.col("root")).otherwise(-1 - F.pmod(F.xxhash64("root"), F.lit(bins)))
+    bin_ = F.when(F.col("tiles") > 1, F.col("root")).otherwise(F.pmod(F.xxhash64("root"), F.lit(bins)).cast("string"))
     placed = grouped.join(sizes.select("root", "tiles"), "root").withColumn("bin", bin_).withColumn("tile", F.pmod(F.xxhash64("point"), F.col("tiles")))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
     mine = placed.withColumn("with", others).withColumn("counted", F.lit(True))
@@ -230,9 +236,9 @@ def _count_links(grouped: DataFrame, threshold: float) -> DataFrame:
         unit /= np.linalg.norm(unit, axis=1)[:, None]
         mine = group["counted"].to_numpy()
         left, right = np.flatnonzero(mine), np.flatnonzero(~mine)
-        copies, ids = group["copies"].to_numpy(), group["point"].to_numpy()
+        copies, ids = group["copies"].to_numpy(), group["point"].factorize()[0]
         total = np.concatenate([((unit[some] @ unit[right].T >= threshold) & (ids[some, None] != ids[right])) @ copies[right] for some in np.array_split(left, len(left) // 512 + 1)])
-        return pd.DataFrame({"point": ids[left], "others": total})
+        return pd.DataFrame({"point": group["point"].to_numpy()[left], "others": total})
 
-    each = mine.unionByName(theirs).groupBy("label", "dims", "bin", "tile", "with").applyInPandas(count, "point long, others long")
+    each = mine.unionByName(theirs).groupBy("label", "dims", "bin", "tile", "with").applyInPandas(count, "point string, others long")
     return each.groupBy("point").agg(F.sum("others").alias("others"))
