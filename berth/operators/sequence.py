@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 
@@ -95,22 +96,14 @@ def carry_last(df: DataFrame, keys: list[str], order: list[str], value: str, out
 
     ``order[0]`` is the chunked column; further columns break ties.  With
     ``inclusive=False`` the row itself is excluded (a lag over non-NULL
-    values).  The chunk summary is aggregated from the windowed rows (the
-    running value at the chunk's last row), so both read the same shuffle.
+    values).
     """
-    d = with_chunks(df, order[0], chunking)
-    base = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    w = base.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    running = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_in_chunk", F.last(value, ignorenulls=True).over(w))
-    d = d.withColumn("_seen", F.last(value, ignorenulls=True).over(running))
-    ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col("_seen").alias("v"))
-    per_chunk = d.groupBy(*keys, CHUNK).agg(F.max(ordered).alias("_m"), _whole_row(d, order, keep_chunk)).select(
-        *keys, CHUNK, F.when(F.col("_m.v").isNotNull() & F.col("_row").isNotNull(), F.col("_m")).alias("_last"))
-    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(*keys, CHUNK, F.last("_last", ignorenulls=True).over(wc).alias("_carry"))
-    joined = d.join(carry, [*keys, CHUNK]).withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry.v")))
-    return _finish(joined, keep_chunk, "_in_chunk", "_seen", "_carry")
+    return _carry(df, keys, order, {value: out}, chunking, inclusive, keep_chunk, forward=True)
+
+
+def carry_last_each(df: DataFrame, keys: list[str], order: list[str], values: dict[str, str], chunking: Chunking) -> DataFrame:
+    """``carry_last`` for several columns in one scan; ``values`` names the output column of each."""
+    return _carry(df, keys, order, values, chunking, inclusive=True, keep_chunk=False, forward=True)
 
 
 def carry_first(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
@@ -119,19 +112,34 @@ def carry_first(df: DataFrame, keys: list[str], order: list[str], value: str, ou
 
     With ``inclusive=True`` the row itself counts (a backward fill).
     """
+    return _carry(df, keys, order, {value: out}, chunking, inclusive, keep_chunk, forward=False)
+
+
+def _carry(df: DataFrame, keys: list[str], order: list[str], values: dict[str, str], chunking: Chunking,
+           inclusive: bool, keep_chunk: bool, forward: bool) -> DataFrame:
+    """Each row's nearest non-NULL values before it (``forward``) or after it.
+
+    Values from after a row are found by scanning backwards: a window that
+    reaches to the end of its partition is computed anew for every row, one
+    that starts at the beginning grows by a row at a time.  The chunk summary
+    is aggregated from the windowed rows, so both read the same shuffle.
+    """
     d = with_chunks(df, order[0], chunking)
-    base = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    w = base.rowsBetween(Window.currentRow if inclusive else 1, Window.unboundedFollowing)
-    running = base.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    d = d.withColumn("_in_chunk", F.first(value, ignorenulls=True).over(w))
-    d = d.withColumn("_seen", F.first(value, ignorenulls=True).over(running))
-    ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col("_seen").alias("v"))
-    per_chunk = d.groupBy(*keys, CHUNK).agg(F.min(ordered).alias("_m"), _whole_row(d, order, keep_chunk)).select(
-        *keys, CHUNK, F.when(F.col("_m.v").isNotNull() & F.col("_row").isNotNull(), F.col("_m")).alias("_first"))
-    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(1, Window.unboundedFollowing)
-    carry = per_chunk.select(*keys, CHUNK, F.first("_first", ignorenulls=True).over(wc).alias("_carry"))
-    joined = d.join(carry, [*keys, CHUNK]).withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry.v")))
-    return _finish(joined, keep_chunk, "_in_chunk", "_seen", "_carry")
+
+    def scan(columns: list[str], by: list[str], end: int) -> WindowSpec:
+        return Window.partitionBy(*columns).orderBy(*[F.col(o) if forward else F.col(o).desc() for o in by]).rowsBetween(Window.unboundedPreceding, end)
+
+    near = scan([*keys, CHUNK], order, Window.currentRow if inclusive else -1)
+    d = d.select("*", *[F.last(v, ignorenulls=True).over(near).alias(f"_near{i}") for i, v in enumerate(values)])
+    place = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
+    outermost = F.max if forward else F.min
+    ends = [outermost(F.when(F.col(v).isNotNull(), F.struct(*place, F.col(v).alias("v")))).alias(f"_end{i}") for i, v in enumerate(values)]
+    per_chunk = d.groupBy(*keys, CHUNK).agg(*ends, _whole_row(d, order, keep_chunk)).select(
+        *keys, CHUNK, *[F.when(F.col("_row").isNotNull(), F.col(f"_end{i}")).alias(f"_end{i}") for i in range(len(values))])
+    far = scan(keys, [CHUNK], -1)
+    carried = per_chunk.select(*keys, CHUNK, *[F.last(f"_end{i}", ignorenulls=True).over(far).alias(f"_far{i}") for i in range(len(values))])
+    joined = d.join(carried, [*keys, CHUNK]).withColumns({out: F.coalesce(f"_near{i}", f"_far{i}.v") for i, out in enumerate(values.values())})
+    return _finish(joined, keep_chunk, *[f"{name}{i}" for name in ("_near", "_far") for i in range(len(values))])
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[str], out: str, chunking: Chunking,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from berth.operators.sequence import chunking_for
-from berth.plans import catalog_jobs, intake_jobs, journey_jobs, state_jobs
+from berth.plans import catalog_jobs, intake_jobs, journey_jobs, report_jobs, state_jobs
 from berth.sources import job_folder
 from berth.sources.logs import append_once, partitions_of
 
@@ -35,6 +35,12 @@ def test_ordered_scans_read_their_log_once(spark, sf0001):
         assert _plan(df).split("== Initial Plan ==")[0].count(f"{log}.parquet") == 1
 
 
+def test_no_ordered_scan_looks_ahead_row_by_row(spark, sf0001):
+    """A window to the end of its partition is computed anew for every row: quadratic in the rows of a busy user."""
+    for job in (report_jobs.booking_history, journey_jobs.auth_sessions):
+        assert "unboundedfollowing" not in _plan(job(spark, sf0001)).lower()
+
+
 def test_append_reads_only_the_days_it_touches(spark, tmp_path):
     path = str(tmp_path / "log")
     kind = "seq long, day date"
