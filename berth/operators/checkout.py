@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from berth.functions import url_page
 from berth.functions.time import utc_date
 from berth.operators.selections import decode_selections
-from berth.operators.sequence import Chunking, carry_last, chunking_for, rank_within
+from berth.operators.sequence import Chunking, carry_last, carry_last_each, chunking_for, rank_within
 from berth.sources.writes import payload_present
 
 
@@ -61,7 +61,8 @@ def latest_selections(requests: DataFrame) -> DataFrame:
 def messages_in_context(messages: DataFrame, writes: DataFrame, screened: DataFrame, loads: DataFrame, chunking: Chunking) -> DataFrame:
     """Each message (seq, uid, message) with the sender's booking, card, payment and page just before it.
 
-    All logs are merged per account and scanned in order.  Records with the
+    All logs are merged per account and scanned in order, once.  Copies of a
+    write or page load change nothing; messages come once each.  Records with the
     message's own seq sort after it and so don't count; a sign-up clears the
     booking and card before it.
     """
@@ -84,8 +85,7 @@ def messages_in_context(messages: DataFrame, writes: DataFrame, screened: DataFr
     ).unionByName(rows(screened, 1, payment=F.struct("outcome", "ts"))).unionByName(rows(loads, 1, page=F.col("page")))
     senders = messages.select("uid").distinct()
     log = log.join(senders, "uid", "left_semi")
-    for name in facts:
-        log = carry_last(log, ["uid"], ["seq", "is_record"], name, f"last_{name}", chunking, keep_chunk=True)
+    log = carry_last_each(log, ["uid"], ["seq", "is_record"], {name: f"last_{name}" for name in facts}, chunking)
     since = F.coalesce("last_signup", F.lit(-1 << 63))
     has_booking = F.col("last_booked.seq") > since
     return log.filter("is_record = 0").select(

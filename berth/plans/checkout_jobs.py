@@ -46,9 +46,9 @@ def contact_context(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     chunking = chunking_for(t.page_requests, "seq")
     messages = contact_rows(t.contact_messages.dropDuplicates(["seq"]), t.accounts).select("seq", "uid", "message")
-    loads = jr.gate_requests(t.page_requests.dropDuplicates(["seq"]), t.auth_events.dropDuplicates(["seq"]), chunking=chunking)
+    loads = jr.gate_requests(t.page_requests, t.auth_events, chunking=chunking)
     return checkout.messages_in_context(
-        messages, t.user_writes.dropDuplicates(["seq"]), screen_payments(t.payment_attempts), loads.filter("uid IS NOT NULL"), chunking)
+        messages, t.user_writes, screen_payments(t.payment_attempts), loads.filter("uid IS NOT NULL"), chunking)
 
 
 def personal_data_export(spark: SparkSession, root: str) -> DataFrame:

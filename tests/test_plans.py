@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from berth.operators.sequence import chunking_for
-from berth.plans import catalog_jobs, intake_jobs, journey_jobs, report_jobs, state_jobs
+from berth.plans import catalog_jobs, checkout_jobs, intake_jobs, journey_jobs, report_jobs, state_jobs
 from berth.sources import job_folder
 from berth.sources.logs import append_once, partitions_of
 
@@ -41,6 +41,12 @@ def test_no_ordered_scan_looks_ahead_row_by_row(spark, sf0001):
         assert "unboundedfollowing" not in _plan(job(spark, sf0001)).lower()
 
 
+def test_message_context_does_not_read_the_write_log_per_fact(spark, sf0001):
+    df = checkout_jobs.contact_context(spark, sf0001)
+    df.collect()
+    assert _plan(df).split("== Initial Plan ==")[0].count("user_writes.parquet") <= 2
+
+
 def test_append_reads_only_the_days_it_touches(spark, tmp_path):
     path = str(tmp_path / "log")
     kind = "seq long, day date"
