@@ -37,7 +37,7 @@ def test_ordered_scans_read_their_log_once(spark, sf0001):
 
 def test_no_ordered_scan_looks_ahead_row_by_row(spark, sf0001):
     """A window to the end of its partition is computed anew for every row: quadratic in the rows of a busy user."""
-    for job in (report_jobs.booking_history, journey_jobs.auth_sessions):
+    for job in (report_jobs.booking_history, report_jobs.rebooking_churn, journey_jobs.auth_sessions):
         assert "unboundedfollowing" not in _plan(job(spark, sf0001)).lower()
 
 
