@@ -3,9 +3,11 @@
 All pairs within the allowed distances are found without comparing every
 account with every other.  Different names are compared first, each once
 however common it is: names one edit apart have a text in common after
-removing at most one character from each.  Accounts of such names then meet by
-parts of their mailboxes: of three parts of one mailbox at least one stands
-unchanged, at most two places off, in any mailbox two edits away.
+removing at most one character from each.  Accounts then meet all accounts of
+such a name.  Only where a name is common do they meet by parts of their
+mailboxes instead: of three parts of one mailbox at least one stands unchanged,
+at most two places off, in any mailbox two edits away.  Looking for all these
+parts takes many rows an account, which few namesakes do not repay.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from berth.functions.text import strip_ws
 from berth.operators.travellers import normal_name
 
 NAME_EDITS, MAILBOX_EDITS = 1, 2
+#: A name of more accounts than this is common.
+COMMON = 1000
 
 
 def account_people(accounts: DataFrame, state: DataFrame) -> DataFrame:
@@ -35,12 +39,16 @@ def similar_names(names: DataFrame) -> DataFrame:
     return keyed.join(keyed.withColumnRenamed("name", "other"), "key").select("name", "other").distinct().withColumn("name_distance", distance).filter("name_distance >= 0")
 
 
-def duplicate_accounts(people: DataFrame) -> DataFrame:
+def duplicate_accounts(people: DataFrame, common: int = COMMON) -> DataFrame:
     """(uid_a, uid_b, name_distance, mailbox_distance) for every pair within both distances, the smaller uid first."""
     third = F.length("mailbox") / 3
     parts = [F.struct(F.length("mailbox").alias("size"), F.lit(i).alias("part"),
                       F.substring("mailbox", (F.floor(third * i) + 1).cast("int"), (F.floor(third * (i + 1)) - F.floor(third * i)).cast("int")).alias("piece")) for i in range(3)]
-    stored = people.select(F.col("uid").alias("uid_a"), F.col("name").alias("other"), F.col("mailbox").alias("mailbox_a"), F.inline(F.array(*parts)))
+    names = people.groupBy("name").agg((F.count("*") > common).alias("common"))
+    # One place where all accounts of a name meet.
+    anywhere = F.array(F.struct(F.lit(-1).alias("size"), F.lit(-1).alias("part"), F.lit("").alias("piece")))
+    stored = people.join(names, "name").select(
+        F.col("uid").alias("uid_a"), F.col("name").alias("other"), F.col("mailbox").alias("mailbox_a"), F.inline(F.when(F.col("common"), F.array(*parts)).otherwise(anywhere)))
 
     def piece_of(part: int, longer: int, off: int):
         """What stands ``off`` places from where a mailbox ``longer`` characters shorter has its part."""
@@ -52,8 +60,10 @@ def duplicate_accounts(people: DataFrame) -> DataFrame:
     edits = range(-MAILBOX_EDITS, MAILBOX_EDITS + 1)
     # Before part i lie at most i edits, and after it at most two less i.
     places = [piece_of(part, longer, off) for part in range(3) for longer in edits for off in edits if abs(off) <= part and abs(longer - off) <= MAILBOX_EDITS - part]
-    sought = people.join(similar_names(people.select("name").distinct()), "name").select(
-        F.col("uid").alias("uid_b"), "other", "name_distance", F.col("mailbox").alias("mailbox_b"), F.inline(F.array_distinct(F.array_compact(F.array(*places)))))
+    similar = similar_names(names.select("name")).join(names.withColumnRenamed("name", "other"), "other")
+    sought = people.join(similar, "name").select(
+        F.col("uid").alias("uid_b"), "other", "name_distance", F.col("mailbox").alias("mailbox_b"),
+        F.inline(F.when(F.col("common"), F.array_distinct(F.array_compact(F.array(*places)))).otherwise(anywhere)))
     pairs = sought.join(stored, ["other", "size", "part", "piece"]).filter("uid_a < uid_b")
     distance = F.levenshtein("mailbox_a", "mailbox_b", MAILBOX_EDITS)
     return pairs.withColumn("mailbox_distance", distance).filter("mailbox_distance >= 0").select("uid_a", "uid_b", "name_distance", "mailbox_distance").distinct()

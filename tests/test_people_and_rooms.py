@@ -44,8 +44,9 @@ def test_misspelled_accounts_are_linked(spark):
         name, mailbox = edits(a[1], b[1]), edits(a[2], b[2])
         if name <= 1 and mailbox <= 2:
             want.add((a[0], b[0], name, mailbox))
-    found = linkage.duplicate_accounts(spark.createDataFrame(people, "uid string, name string, mailbox string")).collect()
-    assert len(want) > 50 and len(found) == len(want) and set(map(tuple, found)) == want
+    for common in (linkage.COMMON, 20, 0):
+        found = linkage.duplicate_accounts(spark.createDataFrame(people, "uid string, name string, mailbox string"), common).collect()
+        assert len(want) > 50 and len(found) == len(want) and set(map(tuple, found)) == want
 
 
 @pytest.mark.parametrize("places", [1, 3])
