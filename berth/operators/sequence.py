@@ -86,8 +86,9 @@ def first_copy(df: DataFrame, keys: list[str], order: str, chunking: Chunking) -
     of its own; the chunk column is kept for the scans that follow.
     """
     d = with_chunks(df, order, chunking).repartition(*keys, CHUNK)
-    w = Window.partitionBy(*keys, CHUNK, order).orderBy(order)
-    return d.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    w = Window.partitionBy(*keys, CHUNK).orderBy(order)
+    repeats = F.lag(order).over(w).eqNullSafe(F.col(order)) & (F.row_number().over(w) > 1)
+    return d.withColumn("_copy", repeats).filter(~F.col("_copy")).drop("_copy")
 
 
 def carry_last(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,

@@ -12,6 +12,7 @@ from berth.functions.text import is_white_only, squeeze_ws, strip_ws
 from berth.operators.dimensions import broadcast_if_small
 from berth.operators import history as hist
 from berth.operators import linkage, views
+from berth.operators.sequence import chunking_for
 from berth.operators.travellers import named_travellers, normal_name
 from berth.operators.screening import screen_payments
 from berth.plans.state_jobs import current_state
@@ -24,14 +25,15 @@ def _clean_writes(spark: SparkSession, root: str) -> DataFrame:
     return distinct_valid_writes(Tables(spark, root).user_writes)
 
 
-def booking_history(spark: SparkSession, root: str) -> DataFrame:
+def booking_history(spark: SparkSession, root: str, facts: tuple[str, ...] = hist.FACTS) -> DataFrame:
     """Every booking version a user stored, and the write that ended it."""
-    return hist.booking_history(valid_writes(Tables(spark, root).user_writes))
+    writes = Tables(spark, root).user_writes
+    return hist.booking_history(valid_writes(writes), chunking_for(writes, "seq"), facts)
 
 
 def rebooking_churn(spark: SparkSession, root: str) -> DataFrame:
     """Users who replaced their booking, with how much they varied."""
-    return hist.rebooking_churn(booking_history(spark, root))
+    return hist.rebooking_churn(booking_history(spark, root, ("destination", "start_date", "end_date")))
 
 
 def daily_write_volume(spark: SparkSession, root: str) -> DataFrame:

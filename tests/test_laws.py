@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from berth.operators import state as st
+from berth.operators.history import booking_history
 from berth.operators.sequence import Chunking, carry_first, carry_last, rank_within
 from berth.plans import intake_jobs, state_jobs
 from berth.schemas import STATE_COLUMNS, TABLES
@@ -46,6 +47,22 @@ def test_chunked_scans_equal_plain_windows(spark):
     assert _sorted(got, cols) == _sorted(want, cols)
 
 
+def test_booking_versions_do_not_depend_on_chunks(spark):
+    """Made-up writes, some delivered twice, against a walk through each user's writes."""
+    rnd = random.Random(5)
+    writes = [("hot" if rnd.random() < 0.4 else f"u{rnd.randint(1, 20)}", seq * 3, rnd.choice(["booking", "booking", "signup", "card"])) for seq in range(600)]
+    want, last = [], {}
+    for uid, seq, kind in reversed(writes):
+        if kind == "booking":
+            want.append((uid, seq, *last.get(uid, (None, None)), sum(w[0] == uid and w[1] <= seq and w[2] == "booking" for w in writes)))
+        if kind != "card":
+            last[uid] = (seq, kind)
+    log = spark.createDataFrame(writes + writes[::7], "uid string, seq long, kind string").withColumn("booking", F.struct(F.col("kind").alias("destination")))
+    for width in (1, 37, 5000):
+        got = booking_history(log, Chunking(origin=90, width=width), ("destination",))
+        assert sorted(map(tuple, got.select("uid", "seq", "valid_until_seq", "ended_by", "version").collect())) == sorted(want)
+
+
 def _sequential_fold(rows):
     """Apply valid writes one by one in seq order, as the site's store does."""
     docs = {}

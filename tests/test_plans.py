@@ -29,7 +29,8 @@ def test_demand_folds_the_log_once(spark, sf0001):
 
 
 def test_ordered_scans_read_their_log_once(spark, sf0001):
-    for job, log in ((journey_jobs.auth_sessions, "auth_events"), (journey_jobs.browse_sessions, "page_requests"), (journey_jobs.booking_funnel, "page_requests"), (journey_jobs.funnel_by_destination, "page_requests")):
+    for job, log in ((journey_jobs.auth_sessions, "auth_events"), (journey_jobs.browse_sessions, "page_requests"), (journey_jobs.booking_funnel, "page_requests"), (journey_jobs.funnel_by_destination, "page_requests"),
+                     (report_jobs.booking_history, "user_writes"), (report_jobs.rebooking_churn, "user_writes")):
         df = job(spark, sf0001)
         df.collect()
         assert _plan(df).split("== Initial Plan ==")[0].count(f"{log}.parquet") == 1
